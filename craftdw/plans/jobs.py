@@ -9,14 +9,149 @@ read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from craftdw.operators.identity import assign_identity, max_id
+from craftdw.operators.merge import key_not_null
 from craftdw.plans import report as rpt
-from craftdw.session import checkpoint_root
-from craftdw.sources.tables import read_star
+from craftdw.plans import warehouse as wh
+from craftdw.schemas import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
+from craftdw.session import work_dir
+from craftdw.sources.feeds import union_sources
+from craftdw.sources.tables import read_feeds, read_star
+
+# The logical run time of the batch in the data folder.  Loads stamp the rows
+# they write with the run time they are given, so rerunning a job for a batch
+# reproduces its stamps; pass another run time for another batch.
+BATCH_RUN_TS = "2024-01-02 10:00:00"
+
+
+# --- the monthly customer report -------------------------------------------
 
 
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly customer report built in full from the star."""
-    checkpoint_root(spark)
+    work_dir(spark, "customer_report")
     star = read_star(spark, data_dir)
     return rpt.customer_report(rpt.order_detail(star))
+
+
+# --- the warehouse load ------------------------------------------------------
+
+
+def load_warehouse(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
+    """Load the batch into the star; one row per fact row afterwards, with business attributes."""
+    result = wh.load_warehouse(
+        read_star(spark, data_dir), read_feeds(spark, data_dir), run_ts, work_dir(spark, "load")
+    )
+    return wh.fact_view(result.star)
+
+
+def load_warehouse_rerun(
+    spark: SparkSession,
+    data_dir: str,
+    first_ts: str = BATCH_RUN_TS,
+    second_ts: str = "2024-01-03 10:00:00",
+) -> DataFrame:
+    """Load the same batch twice; the second load changes nothing but stamps."""
+    feeds = read_feeds(spark, data_dir)
+    first = wh.load_warehouse(read_star(spark, data_dir), feeds, first_ts, work_dir(spark, "load"))
+    second = wh.load_warehouse(first.star, feeds, second_ts, work_dir(spark, "load"))
+    return wh.fact_view(second.star)
+
+
+def load_warehouse_restart(
+    spark: SparkSession,
+    data_dir: str,
+    first_ts: str = BATCH_RUN_TS,
+    restart_ts: str = "2024-01-02 11:00:00",
+) -> DataFrame:
+    """A load interrupted after writing the dimensions, then run again to completion."""
+    given = read_star(spark, data_dir)
+    feeds = read_feeds(spark, data_dir)
+    partial = wh.load_warehouse(
+        given, feeds, first_ts, work_dir(spark, "load"), stop_after_dimensions=True
+    )
+    resumed = partial.star.with_tables(f_order=given.f_order)
+    done = wh.load_warehouse(resumed, feeds, restart_ts, work_dir(spark, "load"))
+    return wh.fact_view(done.star)
+
+
+def _merge_dimension(spark, data_dir, spec, run_ts, touch="always") -> DataFrame:
+    star = read_star(spark, data_dir)
+    canonical = union_sources(read_feeds(spark, data_dir))
+    result = wh.load_dimension(star.tables()[spec.name], canonical, spec, run_ts, touch)
+    return wh.write_table(result.table, work_dir(spark, f"merge_{spec.name}"), spec)
+
+
+def merge_dim_craftsman(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
+    """Upsert the batch's craftsmen into d_craftsman on exact name and e-mail."""
+    return _merge_dimension(spark, data_dir, D_CRAFTSMAN, run_ts)
+
+
+def merge_dim_product(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
+    """Upsert the batch's products into d_product on exact name, description and price."""
+    return _merge_dimension(spark, data_dir, D_PRODUCT, run_ts)
+
+
+def merge_dim_customer(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
+    """Upsert the batch's customers into d_customer on exact name and e-mail."""
+    return _merge_dimension(spark, data_dir, D_CUSTOMER, run_ts)
+
+
+def merge_dims_changed_only(
+    spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS
+) -> DataFrame:
+    """Upsert customers, restamping only rows whose address or birthday really changed."""
+    return _merge_dimension(spark, data_dir, D_CUSTOMER, run_ts, touch="changed")
+
+
+def _fact_merge(spark, data_dir, run_ts):
+    given = read_star(spark, data_dir)
+    folder = work_dir(spark, "merge_fact")
+    staged_all = wh.stage_canonical(read_feeds(spark, data_dir), folder)
+    staged, _ = wh.split_null_keys(staged_all)
+    dims, _ = wh.load_dimensions(given, staged_all, run_ts, folder)
+    result = wh.load_fact(given.f_order, wh.staged_facts(staged, dims), run_ts)
+    fact = wh.write_table(result.table, folder, F_ORDER)
+    touched = wh.write_table(result.touched, folder, "touched_facts")
+    result.release()
+    return given, dims.with_tables(f_order=fact), touched
+
+
+def merge_fact_order(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
+    """Upsert staged orders into f_order; one row per touched fact row with its action."""
+    _, star, touched = _fact_merge(spark, data_dir, run_ts)
+    return wh.fact_view(star, touched)
+
+
+def resolve_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse ids of each consolidated order in the dimensions as given (NULL if absent)."""
+    canonical = union_sources(read_feeds(spark, data_dir))
+    rows = wh.resolve_keys(canonical, read_star(spark, data_dir), how="left")
+    return rows.select(
+        "order_id", "order_created_date", "order_status", "product_id", "craftsman_id", "customer_id"
+    )
+
+
+def assign_new_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh surrogate ids, above all existing ones, for customer keys new to d_customer."""
+    key = list(D_CUSTOMER.key)
+    dim = read_star(spark, data_dir).d_customer
+    canonical = union_sources(read_feeds(spark, data_dir))
+    new = (
+        canonical.select(*key)
+        .filter(key_not_null(canonical, key))
+        .distinct()
+        .join(dim.select(*key), key, "left_anti")
+    )
+    return assign_identity(new, "customer_id", key, max_id(dim, "customer_id")).select(
+        *key, "customer_id"
+    )
+
+
+def quarantine_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consolidated orders set aside because a business-key column is NULL."""
+    canonical = union_sources(read_feeds(spark, data_dir))
+    _, held = wh.split_null_keys(canonical)
+    return wh.write_table(held, work_dir(spark, "quarantine"), "quarantined_orders")

@@ -92,3 +92,30 @@ def union_sources(feeds: Feeds) -> DataFrame:
     """
     parts = list(conformed_feeds(feeds).values())
     return reduce(DataFrame.unionByName, parts).distinct()
+
+
+# DuckDB statement for union_sources over the raw feed tables, used by the
+# test suite as an independent statement of what consolidation returns.
+_CANON_LIST = ", ".join(CANONICAL_COLS)
+
+
+def _prefixed(groups: list[tuple[str, list[str]]]) -> str:
+    return ", ".join(f"{alias}.{c}" for alias, cols in groups for c in cols)
+
+
+UNION_SOURCES_SQL = f"""
+SELECT {_CANON_LIST} FROM craft_market_wide
+UNION
+SELECT {_prefixed([("o", ORDER_COLS), ("c", CRAFTSMAN_COLS), ("c", PRODUCT_COLS), ("o", CUSTOMER_COLS)])}
+FROM craft_market_orders_customers o
+JOIN craft_market_masters_products c ON c.product_id = o.product_id AND c.craftsman_id = o.craftsman_id
+UNION
+SELECT {_prefixed([("o", ORDER_COLS), ("k", CRAFTSMAN_COLS), ("o", PRODUCT_COLS), ("u", CUSTOMER_COLS)])}
+FROM craft_market_orders o
+JOIN craft_market_craftsmans k ON k.craftsman_id = o.craftsman_id
+JOIN craft_market_customers u ON u.customer_id = o.customer_id
+UNION
+SELECT {_prefixed([("o", ORDER_COLS), ("o", CRAFTSMAN_COLS), ("o", PRODUCT_COLS), ("u", CUSTOMER_COLS)])}
+FROM craft_products_orders o
+JOIN external_customers u ON u.customer_id = o.customer_id
+"""
