@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from craftdw.operators.identity import assign_identity, max_id
 from craftdw.operators.merge import key_not_null
+from craftdw.plans import analytics as an
 from craftdw.plans import report as rpt
 from craftdw.plans import warehouse as wh
 from craftdw.schemas import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
@@ -155,3 +156,111 @@ def quarantine_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     canonical = union_sources(read_feeds(spark, data_dir))
     _, held = wh.split_null_keys(canonical)
     return wh.write_table(held, work_dir(spark, "quarantine"), "quarantined_orders")
+
+
+# --- reports and checks over the star ----------------------------------------
+
+
+def _detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rpt.order_detail(read_star(spark, data_dir))
+
+
+def order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact joined to its dimensions, with duration, period and every load stamp."""
+    return _detail(spark, data_dir)
+
+
+def customer_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend, platform fee, order count and average order price per customer."""
+    return an.customer_month_revenue(_detail(spark, data_dir))
+
+
+def customer_month_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly order counts by status per customer."""
+    return an.customer_month_status_counts(_detail(spark, data_dir))
+
+
+def customer_month_median_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median completion days per customer and month."""
+    return an.customer_month_median_completion(_detail(spark, data_dir))
+
+
+def customer_month_top_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most frequent category per month."""
+    return an.customer_month_top_category(_detail(spark, data_dir))
+
+
+def customer_month_popular_craftsman(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's most frequent craftsman per month."""
+    return an.customer_month_popular_craftsman(_detail(spark, data_dir))
+
+
+def craftsman_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per craftsman and category across the star."""
+    return an.craftsman_category_counts(_detail(spark, data_dir))
+
+
+def customer_category_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories of each customer-month ranked by order count."""
+    return an.customer_category_rank(_detail(spark, data_dir))
+
+
+def top_customers_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten biggest spenders of each month, ties included."""
+    return an.top_customers_per_month(_detail(spark, data_dir))
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers per first-order cohort and month."""
+    return an.customer_cohorts(_detail(spark, data_dir))
+
+
+def platform_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Platform earnings per month."""
+    return an.platform_monthly_revenue(_detail(spark, data_dir))
+
+
+def category_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per product category and month."""
+    return an.category_monthly_sales(_detail(spark, data_dir))
+
+
+def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's whole history in one row."""
+    return an.customer_lifetime_summary(_detail(spark, data_dir))
+
+
+def completion_time_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completion-time statistics per product category."""
+    return an.completion_time_by_category(_detail(spark, data_dir))
+
+
+def star_referential_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Referential and id-uniqueness violations in the star."""
+    return an.star_referential_check(read_star(spark, data_dir))
+
+
+def mart_fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly report totals reconciled against the fact."""
+    detail = _detail(spark, data_dir)
+    return an.mart_fact_reconciliation(detail, rpt.report_metrics(detail))
+
+
+def mart_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared-constraint violations of the built report."""
+    return an.mart_constraint_check(customer_report(spark, data_dir))
+
+
+def approx_median_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median completion days per customer and month."""
+    return an.approx_median_completion(_detail(spark, data_dir))
+
+
+def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct ordering customers per month."""
+    return an.approx_distinct_customers_monthly(_detail(spark, data_dir))
+
+
+def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories with at least a tenth of each month's orders."""
+    return an.approx_top_categories(_detail(spark, data_dir))
