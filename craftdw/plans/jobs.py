@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 from craftdw.operators.identity import assign_identity, max_id
 from craftdw.operators.merge import key_not_null
 from craftdw.plans import analytics as an
+from craftdw.plans import audits as au
 from craftdw.plans import report as rpt
 from craftdw.plans import warehouse as wh
-from craftdw.schemas import D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
+from craftdw.schemas import CANONICAL, D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
 from craftdw.session import work_dir
-from craftdw.sources.feeds import union_sources
-from craftdw.sources.tables import read_feeds, read_star
+from craftdw.sources.feeds import (
+    conform_external,
+    conform_normalized,
+    conform_paired,
+    conform_wide,
+    union_sources,
+)
+from craftdw.sources.tables import read_feeds, read_star, read_table, table_path
 
 # The logical run time of the batch in the data folder.  Loads stamp the rows
 # they write with the run time they are given, so rerunning a job for a batch
@@ -264,3 +271,114 @@ def approx_distinct_customers_monthly(spark: SparkSession, data_dir: str) -> Dat
 def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories with at least a tenth of each month's orders."""
     return an.approx_top_categories(_detail(spark, data_dir))
+
+
+# --- audits of the feeds and of what a load changes --------------------------
+
+
+def _canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    return union_sources(read_feeds(spark, data_dir))
+
+
+def union_sources_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four feeds consolidated into distinct canonical order rows."""
+    return _canonical(spark, data_dir)
+
+
+def conform_wide_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source 1 read into the canonical record; fails on a schema mismatch."""
+    return conform_wide(read_table(spark, table_path(data_dir, "craft_market_wide"), CANONICAL))
+
+
+def conform_paired_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source 2 conformed: orders joined to the catalogue on product and craftsman id."""
+    f = read_feeds(spark, data_dir)
+    return conform_paired(f.craft_market_masters_products, f.craft_market_orders_customers)
+
+
+def conform_normalized_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source 3 conformed: orders joined to its craftsman and customer tables."""
+    f = read_feeds(spark, data_dir)
+    return conform_normalized(f.craft_market_orders, f.craft_market_craftsmans, f.craft_market_customers)
+
+
+def conform_external_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source 4 conformed: external product orders joined to its customer list."""
+    f = read_feeds(spark, data_dir)
+    return conform_external(f.craft_products_orders, f.external_customers)
+
+
+def feed_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts per column of every raw feed table."""
+    return au.feed_null_profile(read_feeds(spark, data_dir))
+
+
+def source_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source ids that are NULL or repeated."""
+    return au.source_key_violations(read_feeds(spark, data_dir))
+
+
+def orphan_feed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source orders dropped by the conform joins."""
+    return au.orphan_feed_orders(read_feeds(spark, data_dir))
+
+
+def cross_feed_duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order ids arriving through more than one source."""
+    return au.cross_feed_duplicate_orders(read_feeds(spark, data_dir))
+
+
+def feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per source before and after consolidation."""
+    return au.feed_volume(read_feeds(spark, data_dir))
+
+
+def dimension_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension keys arriving with more than one attribute version."""
+    return au.dimension_version_conflicts(_canonical(spark, data_dir))
+
+
+def fact_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact keys delivered more than once in the batch."""
+    return au.fact_key_collisions(_canonical(spark, data_dir))
+
+
+def near_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose names differ only in case, blanks, ё/е or Unicode form."""
+    return au.near_duplicate_people(_canonical(spark, data_dir), read_star(spark, data_dir).d_customer)
+
+
+def dimension_change_audit(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
+    """Attributes of existing dimension rows the batch load changes, old and new."""
+    given = read_star(spark, data_dir)
+    dims, _ = wh.load_dimensions(given, _canonical(spark, data_dir), run_ts, work_dir(spark, "audit"))
+    return au.dimension_change_audit(given.tables(), dims.tables())
+
+
+def reopened_report_months(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
+    """Fact rows inserted or updated per creation month by the batch."""
+    given, _, touched = _fact_merge(spark, data_dir, run_ts)
+    return au.reopened_report_months(touched, given.f_order)
+
+
+def repriced_products(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
+    """Products the warehouse holds at more than one price after the batch."""
+    return au.repriced_products(merge_dim_product(spark, data_dir, run_ts))
+
+
+def status_regressions(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
+    """Existing orders whose batch status moves backwards in the life cycle."""
+    given = read_star(spark, data_dir)
+    folder = work_dir(spark, "status_regressions")
+    canonical = _canonical(spark, data_dir)
+    staged, _ = wh.split_null_keys(canonical)
+    dims, _ = wh.load_dimensions(given, canonical, run_ts, folder)
+    return au.status_regressions(wh.staged_facts(staged, dims), given.f_order)
+
+
+def export_fact_by_month(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
+    """Write the loaded fact partitioned by creation month; rows per written partition."""
+    folder = work_dir(spark, "export")
+    loaded = wh.load_warehouse(read_star(spark, data_dir), read_feeds(spark, data_dir), run_ts, folder)
+    exported = wh.export_by_month(loaded.star.f_order, f"{folder}/f_order_by_month")
+    return exported.groupBy("report_period").agg(F.count(F.lit(1)).alias("rows"))

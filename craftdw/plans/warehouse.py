@@ -364,3 +364,23 @@ MERGE_DIM_CRAFTSMAN_SQL = _dimension_sql(D_CRAFTSMAN, _RUN_TS)
 MERGE_DIM_PRODUCT_SQL = _dimension_sql(D_PRODUCT, _RUN_TS)
 MERGE_DIM_CUSTOMER_SQL = _dimension_sql(D_CUSTOMER, _RUN_TS)
 MERGE_DIMS_CHANGED_ONLY_SQL = _dimension_sql(D_CUSTOMER, _RUN_TS, touch="changed")
+
+
+def export_by_month(fact: DataFrame, path: str) -> DataFrame:
+    """Write the fact as one folder per creation month and read it back.
+
+    Rows are range-partitioned on (month, order id) before the write, so each
+    task writes one contiguous slice: a month spreads over several tasks when
+    it is large, and small months do not scatter into a file per task.
+    """
+    from craftdw.functions.columns import report_period
+
+    out = fact.withColumn("report_period", report_period("order_created_date"))
+    (
+        out.repartitionByRange("report_period", "order_id")
+        .write.mode("errorifexists")
+        .partitionBy("report_period")
+        .parquet(path)
+    )
+    schema = F_ORDER.schema.add("report_period", "string")
+    return fact.sparkSession.read.schema(schema).parquet(path)

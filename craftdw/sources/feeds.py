@@ -103,19 +103,30 @@ def _prefixed(groups: list[tuple[str, list[str]]]) -> str:
     return ", ".join(f"{alias}.{c}" for alias, cols in groups for c in cols)
 
 
-UNION_SOURCES_SQL = f"""
-SELECT {_CANON_LIST} FROM craft_market_wide
-UNION
+CONFORM_WIDE_SQL = f"SELECT {_CANON_LIST} FROM craft_market_wide"
+CONFORM_PAIRED_SQL = f"""
 SELECT {_prefixed([("o", ORDER_COLS), ("c", CRAFTSMAN_COLS), ("c", PRODUCT_COLS), ("o", CUSTOMER_COLS)])}
 FROM craft_market_orders_customers o
 JOIN craft_market_masters_products c ON c.product_id = o.product_id AND c.craftsman_id = o.craftsman_id
-UNION
+"""
+CONFORM_NORMALIZED_SQL = f"""
 SELECT {_prefixed([("o", ORDER_COLS), ("k", CRAFTSMAN_COLS), ("o", PRODUCT_COLS), ("u", CUSTOMER_COLS)])}
 FROM craft_market_orders o
 JOIN craft_market_craftsmans k ON k.craftsman_id = o.craftsman_id
 JOIN craft_market_customers u ON u.customer_id = o.customer_id
-UNION
+"""
+CONFORM_EXTERNAL_SQL = f"""
 SELECT {_prefixed([("o", ORDER_COLS), ("o", CRAFTSMAN_COLS), ("o", PRODUCT_COLS), ("u", CUSTOMER_COLS)])}
 FROM craft_products_orders o
 JOIN external_customers u ON u.customer_id = o.customer_id
 """
+CONFORM_SQL = {
+    1: CONFORM_WIDE_SQL,
+    2: CONFORM_PAIRED_SQL,
+    3: CONFORM_NORMALIZED_SQL,
+    4: CONFORM_EXTERNAL_SQL,
+}
+UNION_SOURCES_SQL = "\nUNION\n".join(CONFORM_SQL.values())
+TAGGED_SOURCES_SQL = "\nUNION ALL\n".join(
+    f"SELECT {n} AS source, * FROM ({q})" for n, q in CONFORM_SQL.items()
+)
