@@ -79,14 +79,15 @@ def merge_upsert(
       whose updated columns differ (NULL and a value differ, two NULLs do not).
     - ``duplicates="survivor"`` keeps the greatest version per key (NULL lowest);
       ``"strict"`` inserts every version of a new key and raises when an existing
-      key receives two versions.
+      key receives two versions; ``"unique"`` trusts the source to hold one row
+      per key (as an aggregate grouped by the key does) and skips both steps.
     - A NULL in a key column never matches, so such a source row is inserted.
     New ids continue above the target's greatest id, in key order.
     """
     if touch not in ("always", "changed"):
         raise ValueError(f"touch must be 'always' or 'changed', not {touch!r}")
-    if duplicates not in ("survivor", "strict"):
-        raise ValueError(f"duplicates must be 'survivor' or 'strict', not {duplicates!r}")
+    if duplicates not in ("survivor", "strict", "unique"):
+        raise ValueError(f"duplicates must be 'survivor', 'strict' or 'unique', not {duplicates!r}")
     key, update_cols = list(key), list(update_cols)
     cols = target.columns
     ts = stamp(run_ts)
@@ -95,7 +96,7 @@ def merge_upsert(
     keyed = src.filter(key_not_null(src, key))
     if duplicates == "survivor":
         keyed = survivors(keyed, key, update_cols)
-    else:
+    elif duplicates == "strict":
         keyed = keyed.distinct()
     null_keyed = src.filter(~key_not_null(src, key)).distinct()
 

@@ -15,9 +15,19 @@ from craftdw.operators.identity import assign_identity, max_id
 from craftdw.operators.merge import key_not_null
 from craftdw.plans import analytics as an
 from craftdw.plans import audits as au
+from craftdw.plans import incremental as inc
 from craftdw.plans import report as rpt
 from craftdw.plans import warehouse as wh
-from craftdw.schemas import CANONICAL, D_CRAFTSMAN, D_CUSTOMER, D_PRODUCT, F_ORDER
+from craftdw.operators.checks import table_diff
+from craftdw.schemas import (
+    CANONICAL,
+    D_CRAFTSMAN,
+    D_CUSTOMER,
+    D_PRODUCT,
+    F_ORDER,
+    REPORT_KEY,
+    REPORT_METRIC_COLS,
+)
 from craftdw.session import work_dir
 from craftdw.sources.feeds import (
     conform_external,
@@ -382,3 +392,70 @@ def export_fact_by_month(spark: SparkSession, data_dir: str, run_ts: str = BATCH
     loaded = wh.load_warehouse(read_star(spark, data_dir), read_feeds(spark, data_dir), run_ts, folder)
     exported = wh.export_by_month(loaded.star.f_order, f"{folder}/f_order_by_month")
     return exported.groupBy("report_period").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# --- incremental refresh of the report ----------------------------------------
+
+# The load-time mark the two-run refresh jobs start from: the first run sees the
+# star as it stood at this mark, the second sees all of it.
+REFRESH_MARK = "2023-12-01 00:00:00"
+
+
+def _mark_dt(text: str):
+    import datetime as dt
+
+    return dt.datetime.fromisoformat(text)
+
+
+def _two_runs(spark, data_dir, second_ts=BATCH_RUN_TS, interrupt_second=False):
+    star = read_star(spark, data_dir)
+    folder = work_dir(spark, "refresh")
+    first = inc.refresh(
+        star.as_of(REFRESH_MARK), inc.empty_report(spark), inc.empty_log(spark),
+        f"{folder}/run1", REFRESH_MARK,
+    )
+    second = inc.refresh(
+        star, first.report, first.log, f"{folder}/run2", second_ts, stop_before_log=interrupt_second
+    )
+    return star, folder, first, second
+
+
+def mart_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report after a refresh at the mark and an incremental refresh over the whole star."""
+    _, _, _, second = _two_runs(spark, data_dir)
+    return second.report
+
+
+def refresh_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log entries the two-run refresh appends, with the run that appended each."""
+    _, _, first, second = _two_runs(spark, data_dir)
+    return first.entry.select(F.lit(1).alias("run"), "load_dttm").unionByName(
+        second.entry.select(F.lit(2).alias("run"), "load_dttm")
+    )
+
+
+def mart_refresh_restart(
+    spark: SparkSession, data_dir: str, restart_ts: str = "2024-01-02 11:00:00"
+) -> DataFrame:
+    """A second refresh interrupted before its log entry, then run again."""
+    star, folder, first, second = _two_runs(spark, data_dir, interrupt_second=True)
+    again = inc.refresh(star, second.report, first.log, f"{folder}/restart", restart_ts)
+    return again.report
+
+
+def changed_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders changed since the mark, flagging customers the report already holds."""
+    return inc.changed_since_mark(_detail(spark, data_dir), _mark_dt(REFRESH_MARK))
+
+
+def affected_customer_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer-months a refresh after the mark must recompute."""
+    return inc.affected_customer_months(_detail(spark, data_dir), _mark_dt(REFRESH_MARK))
+
+
+def incremental_rebuild_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell-level differences between the incremental report and a full rebuild (none expected)."""
+    incremental = mart_incremental_refresh(spark, data_dir)
+    full = rpt.report_metrics(_detail(spark, data_dir))
+    cols = [c for c in REPORT_METRIC_COLS if c not in REPORT_KEY]
+    return table_diff(incremental, full, REPORT_KEY, cols)
