@@ -255,3 +255,115 @@ REFRESH_LOAD_LOG_SQL = _SQL["log"]
 CHANGED_SINCE_MARK_SQL = _SQL["changed"]
 AFFECTED_CUSTOMER_MONTHS_SQL = _SQL["affected"]
 INCREMENTAL_REBUILD_CHECK_SQL = _SQL["empty_diff"]
+
+
+def rebuild_period(star: Star, report_path: str, period: str) -> DataFrame:
+    """Recompute one month from the star and overwrite only its partition of a stored report.
+
+    The fact is filtered on its creation date, so the scan reads only that
+    month's row groups.  Rebuilt rows get new ids above every stored id; other
+    partitions are not touched.
+    """
+    spark = star.f_order.sparkSession
+    start = dt.date.fromisoformat(f"{period}-01")
+    end = (start.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    fact = star.f_order.filter(
+        (F.col("order_created_date") >= F.lit(start)) & (F.col("order_created_date") < F.lit(end))
+    )
+    stored = read_report(spark, report_path)
+    start_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    rows = report_metrics(order_detail(star, fact))
+    from craftdw.operators.identity import assign_identity
+
+    rebuilt = with_report_schema(assign_identity(rows, "id", REPORT_KEY, start_id))
+    (
+        rebuilt.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("report_period")
+        .parquet(report_path)
+    )
+    return read_report(spark, report_path)
+
+
+def replay_nightly_refreshes(star: Star, folder: str) -> RefreshResult:
+    """The report and log that refreshing once per load night would leave, in one pass.
+
+    Nights are the calendar dates of the star's load stamps.  A refresh at the
+    end of night N sees the order-detail rows whose newest stamp is on or
+    before N, and its changed rows are exactly those whose newest stamp falls
+    on N (everything earlier is at or below the previous mark).  Therefore:
+
+    - a customer-month appears on the first night one of its orders becomes
+      visible, and keeps the id given then; ids are numbered in (night,
+      customer, month) order, so each night's new rows lie above all earlier ones;
+    - its final values are those of the last night its customer was touched,
+      when all of the customer's orders were visible: the full rebuild;
+    - each night with visible changes logs the newest stamp of that night.
+
+    Computing this as one job replaces thousands of sequential refreshes;
+    re-running it after a stop writes the same report and log.
+    """
+    from craftdw.operators.identity import assign_identity
+
+    spark = star.f_order.sparkSession
+    detail = order_detail(star).withColumn("_newest", newest_stamp())
+    first_night = detail.groupBy(*REPORT_KEY).agg(F.to_date(F.min("_newest")).alias("_night"))
+    metrics = report_metrics(detail).join(first_night, REPORT_KEY)
+    report = with_report_schema(
+        assign_identity(metrics, "id", ["_night", *REPORT_KEY]).drop("_night")
+    )
+    report = write_report(report, table_path(folder, "report"))
+    nights = detail.groupBy(F.to_date("_newest").alias("_night")).agg(
+        F.max("_newest").alias("load_dttm")
+    )
+    log = assign_identity(nights, "id", ["_night"]).select("id", "load_dttm")
+    log_path = table_path(folder, "report_load_log")
+    log.write.mode("errorifexists").parquet(log_path)
+    log = read_table(spark, log_path, LOAD_LOG, "report_load_log")
+    return RefreshResult(report, log, log, None)
+
+
+def _mart_sql() -> dict[str, str]:
+    from craftdw.plans.report import ORDER_DETAIL_SQL, REPORT_METRICS_SQL, detail_sql
+    from craftdw.plans.warehouse import _load_ctes
+
+    metrics = REPORT_METRICS_SQL.format(detail=ORDER_DETAIL_SQL)
+    newest = "greatest(fact_load_dttm, customer_load_dttm, product_load_dttm, craftsman_load_dttm)"
+    rebuild = f"""
+WITH m AS ({metrics}),
+ranked AS (
+  SELECT m.*, row_number() OVER (PARTITION BY report_period = '2023-11'
+                                 ORDER BY customer_id, report_period) AS rn
+  FROM m
+)
+SELECT CAST(CASE WHEN report_period <> '2023-11' THEN rn
+                 ELSE (SELECT count(*) FROM m WHERE report_period <> '2023-11') + rn END AS BIGINT) AS id,
+       * EXCLUDE (rn)
+FROM ranked"""
+    replay = f"""
+WITH m AS ({metrics}),
+nights AS (SELECT customer_id, report_period, CAST(min({newest}) AS DATE) AS night
+           FROM ({ORDER_DETAIL_SQL}) GROUP BY customer_id, report_period)
+SELECT CAST(row_number() OVER (ORDER BY n.night, m.customer_id, m.report_period) AS BIGINT) AS id, m.*
+FROM m JOIN nights n USING (customer_id, report_period)"""
+    loaded_metrics = REPORT_METRICS_SQL.format(detail=detail_sql("_out"))
+    keys_before = f"SELECT DISTINCT customer_id, report_period FROM ({ORDER_DETAIL_SQL})"
+    nightly = _load_ctes("2024-01-02 10:00:00") + f""",
+m AS ({loaded_metrics}),
+k0 AS ({keys_before}),
+ranked AS (
+  SELECT m.*, k0.customer_id IS NOT NULL AS held,
+         row_number() OVER (PARTITION BY k0.customer_id IS NOT NULL
+                            ORDER BY m.customer_id, m.report_period) AS rn
+  FROM m LEFT JOIN k0 ON k0.customer_id = m.customer_id AND k0.report_period = m.report_period
+)
+SELECT CAST(CASE WHEN held THEN rn ELSE (SELECT count(*) FROM k0) + rn END AS BIGINT) AS id,
+       * EXCLUDE (held, rn)
+FROM ranked"""
+    return {"rebuild": rebuild, "replay": replay, "nightly": nightly}
+
+
+_MART = _mart_sql()
+REBUILD_REPORT_PERIOD_SQL = _MART["rebuild"]
+REPLAY_DAILY_LOADS_SQL = _MART["replay"]
+NIGHTLY_LOAD_AND_REFRESH_SQL = _MART["nightly"]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from craftdw.operators.identity import assign_identity, max_id
 from craftdw.operators.merge import key_not_null
 from craftdw.plans import analytics as an
+from craftdw.plans import as_written as aw
 from craftdw.plans import audits as au
 from craftdw.plans import incremental as inc
 from craftdw.plans import report as rpt
@@ -459,3 +460,81 @@ def incremental_rebuild_check(spark: SparkSession, data_dir: str) -> DataFrame:
     full = rpt.report_metrics(_detail(spark, data_dir))
     cols = [c for c in REPORT_METRIC_COLS if c not in REPORT_KEY]
     return table_diff(incremental, full, REPORT_KEY, cols)
+
+
+def rebuild_report_period(spark: SparkSession, data_dir: str, period: str = "2023-11") -> DataFrame:
+    """Recompute one month of a stored report and replace only that month's partition.
+
+    The stored report here is the report as it stood before that month's
+    orders arrived: built from the star without the month's fact rows.
+    """
+    star = read_star(spark, data_dir)
+    folder = work_dir(spark, "rebuild_period")
+    start = F.lit(f"{period}-01").cast("date")
+    before = star.f_order.filter(
+        (F.col("order_created_date") < start)
+        | (F.col("order_created_date") >= F.add_months(start, 1))
+    )
+    stored = rpt.customer_report(rpt.order_detail(star, before))
+    path = table_path(folder, "report")
+    inc.write_report(stored, path)
+    return inc.rebuild_period(star, path, period)
+
+
+def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report left by one refresh per load night, from an empty report."""
+    star = read_star(spark, data_dir)
+    return inc.replay_nightly_refreshes(star, work_dir(spark, "replay")).report
+
+
+def nightly_load_and_refresh(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
+    """The nightly job: load the batch into the star, then refresh the report from the mark.
+
+    Before the run the report is the full report over the given star and its
+    log holds the newest stamp that report consumed.
+    """
+    given = read_star(spark, data_dir)
+    folder = work_dir(spark, "nightly")
+    detail = rpt.order_detail(given)
+    report = inc.write_report(rpt.customer_report(detail), table_path(folder, "report_before"))
+    newest = detail.agg(F.max(inc.newest_stamp())).first()[0]
+    log = spark.createDataFrame([(1, newest)], inc.LOAD_LOG) if newest else inc.empty_log(spark)
+    loaded = wh.load_warehouse(given, read_feeds(spark, data_dir), run_ts, f"{folder}/load")
+    return inc.refresh(loaded.star, report, log, f"{folder}/refresh", run_ts).report
+
+
+def craftsman_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly report per craftsman."""
+    return rpt.craftsman_report(read_star(spark, data_dir))
+
+
+# --- the refresh as the original statement selects it -------------------------
+
+
+def mart_as_written_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original insert branch for a first refresh where every customer is new."""
+    return aw.insert_candidates(_detail(spark, data_dir))
+
+
+def mart_as_written_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original update branch's candidate rows for existing, changed customers."""
+    detail = _detail(spark, data_dir)
+    mark = _mark_dt(REFRESH_MARK)
+    return aw.update_candidates(detail, aw.existing_customers(detail, mark), mark)
+
+
+def mart_as_written_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored report after the original insert and update: a first refresh at the
+    mark, then a second whose update matches stored rows on the customer alone."""
+    star = read_star(spark, data_dir)
+    mark = _mark_dt(REFRESH_MARK)
+    first = aw.insert_candidates(rpt.order_detail(star.as_of(REFRESH_MARK)))
+    stored = aw.apply_refresh(inc.empty_report(spark), first, inc.empty_report(spark).drop("id"))
+    detail = rpt.order_detail(star)
+    held = stored.select("customer_id").distinct()
+    new_rows = detail.join(aw.dimension_delta(detail, mark), "order_id", "left_semi").join(
+        held, "customer_id", "left_anti"
+    )
+    inserts = aw.insert_candidates(new_rows)
+    updates = aw.update_candidates(detail, held, mark)
+    return aw.apply_refresh(stored, inserts, updates)

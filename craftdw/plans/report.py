@@ -10,6 +10,8 @@ all orders does not concentrate raw rows in one task.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -200,3 +202,59 @@ CUSTOMER_REPORT_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY customer_id, report_period) AS BIGINT) AS id, m.* "
     "FROM (" + REPORT_METRICS_SQL.format(detail=ORDER_DETAIL_SQL) + ") m"
 )
+
+
+CRAFTSMAN_ATTRS = ["craftsman_name", "craftsman_address", "craftsman_birthday", "craftsman_email"]
+
+
+def craftsman_report(star: Star) -> DataFrame:
+    """The sibling monthly report per craftsman.
+
+    Per craftsman and month of order creation: the seller's 90% share and the
+    platform's 10% fee, order count and average price, the average age of the
+    ordering customers (whole years at order creation), the exact median
+    completion days, the most frequent category and customer, and the status
+    counts.  Record ids follow (craftsman, month) order.
+    """
+    detail = order_detail(star)
+    craft = star.d_craftsman.select("craftsman_id", *CRAFTSMAN_ATTRS)
+    ages = F.floor(F.months_between("order_created_date", "customer_birthday") / 12)
+    money = F.sum("product_price")
+    count = F.count(F.lit(1))
+    metrics = (
+        detail.join(craft, "craftsman_id")
+        .groupBy("craftsman_id", "report_period")
+        .agg(
+            *[F.first(c).alias(c) for c in CRAFTSMAN_ATTRS],
+            half_away_round(money_share(money, Decimal("0.9")), 2)
+            .cast("decimal(15,2)")
+            .alias("craftsman_money"),
+            half_away_round(money_share(money, PLATFORM_FEE), 0).cast("long").alias("platform_money"),
+            count.alias("count_order"),
+            half_away_round(money / count.cast("decimal(20,0)"), 2)
+            .cast("decimal(10,2)")
+            .alias("avg_price_order"),
+            F.round(F.avg(ages), 1).cast("decimal(4,1)").alias("avg_age_customer"),
+            median_days().alias("median_time_order_completed"),
+            most_frequent("product_type").alias("top_product_category"),
+            most_frequent("customer_id").alias("top_customer_id"),
+            *status_counts(),
+        )
+    )
+    cols = [
+        "craftsman_id", *CRAFTSMAN_ATTRS, "craftsman_money", "platform_money", "count_order",
+        "avg_price_order", "avg_age_customer", "median_time_order_completed",
+        "top_product_category", "top_customer_id", "count_order_done", "count_order_not_done",
+        "count_order_created", "count_order_in_progress", "count_order_delivery", "report_period",
+    ]
+    return assign_identity(metrics.select(*cols), "id", ["craftsman_id", "report_period"])
+
+
+def detail_sql(suffix: str = "") -> str:
+    """ORDER_DETAIL_SQL over star tables named with a suffix (e.g. freshly merged ones)."""
+    if not suffix:
+        return ORDER_DETAIL_SQL
+    out = ORDER_DETAIL_SQL
+    for t in ("f_order", "d_customer", "d_product", "d_craftsman"):
+        out = out.replace(f"JOIN {t} ", f"JOIN {t}{suffix} ").replace(f"FROM {t} ", f"FROM {t}{suffix} ")
+    return out

@@ -1,5 +1,6 @@
 import pytest
 
+from craftdw.plans import as_written as aw
 from craftdw.plans import incremental as inc
 from craftdw.plans import jobs
 
@@ -18,3 +19,17 @@ CASES = [
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_matches_sql(spark, odd_dir, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_dir, sql)
+
+
+MORE = [
+    ("mart_as_written_insert", aw.MART_AS_WRITTEN_INSERT_SQL),
+    ("mart_as_written_update", aw.MART_AS_WRITTEN_UPDATE_SQL),
+    ("rebuild_report_period", inc.REBUILD_REPORT_PERIOD_SQL),
+    ("replay_daily_loads", inc.REPLAY_DAILY_LOADS_SQL),
+    ("nightly_load_and_refresh", inc.NIGHTLY_LOAD_AND_REFRESH_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", MORE, ids=[c[0] for c in MORE])
+def test_more_matches_sql(spark, odd_dir, name, sql):
+    assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_dir, sql)
