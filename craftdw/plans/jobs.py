@@ -30,6 +30,7 @@ from craftdw.schemas import (
     REPORT_METRIC_COLS,
 )
 from craftdw.session import work_dir
+from craftdw.streaming import jobs as sj
 from craftdw.sources.feeds import (
     conform_external,
     conform_normalized,
@@ -538,3 +539,29 @@ def mart_as_written_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     inserts = aw.insert_candidates(new_rows)
     updates = aw.update_candidates(detail, held, mark)
     return aw.apply_refresh(stored, inserts, updates)
+
+
+# --- streaming ----------------------------------------------------------------
+
+
+def stream_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders per creation month and status over source 1 read as a stream."""
+    return sj.stream_status_counts(spark, data_dir, work_dir(spark, "stream_status_counts"))
+
+
+def stream_dedup_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four order tables as streams, consolidated into distinct canonical rows."""
+    return sj.stream_dedup_canonical(spark, data_dir, work_dir(spark, "stream_dedup"))
+
+
+def stream_customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly customer report maintained over the fact read as a stream."""
+    return sj.stream_customer_report(spark, data_dir, work_dir(spark, "stream_report"))
+
+
+def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source 1 streamed into the star; the fact afterwards with business attributes."""
+    star = sj.stream_feed_ingest(
+        spark, data_dir, read_star(spark, data_dir), work_dir(spark, "stream_ingest")
+    )
+    return wh.fact_view(star)

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from craftdw.operators.merge import MergeResult, key_not_null, merge_upsert, survivors
+from craftdw.operators.merge import MergeResult, key_not_null, merge_upsert
 from craftdw.schemas import (
     CANONICAL,
     D_CRAFTSMAN,
@@ -384,3 +384,5 @@ def export_by_month(fact: DataFrame, path: str) -> DataFrame:
     )
     schema = F_ORDER.schema.add("report_period", "string")
     return fact.sparkSession.read.schema(schema).parquet(path)
+# A load restarted at 11:00 on the written dimensions equals one clean load then.
+LOAD_WAREHOUSE_RESTART_SQL = _load_ctes("2024-01-02 11:00:00") + _fact_view_sql("f_order_out")
