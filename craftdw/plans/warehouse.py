@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from craftdw.functions.columns import stamp
 from craftdw.operators.merge import MergeResult, key_not_null, merge_upsert
 from craftdw.schemas import (
     CANONICAL,
@@ -183,7 +184,7 @@ class LoadResult:
     star: Star
     staged: DataFrame
     quarantined: DataFrame
-    touched_facts: DataFrame
+    touched_facts: DataFrame  # fact rows written by this load (stamped with its run time)
     stats: DataFrame
     folder: str
 
@@ -237,8 +238,8 @@ def load_warehouse(
     stats = write_table(load_stats(facts, quarantined), folder, "load_stats")
     result = load_fact(star.f_order, facts, run_ts)
     fact = write_table(result.table, folder, F_ORDER)
-    touched = write_table(result.touched, folder, "touched_facts")
     result.release()
+    touched = fact.filter(F.col("load_dttm") == stamp(run_ts))
     return LoadResult(dims.with_tables(f_order=fact), staged_all, quarantined, touched, stats, folder)
 
 
