@@ -26,6 +26,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,16 +72,27 @@ class Delta:
 
     detail: DataFrame
     newest: dt.datetime | None
+    cached: DataFrame | None = None
+
+    def release(self) -> None:
+        if self.cached is not None:
+            self.cached.unpersist()
 
 
 def extract_delta(star: Star, mark: dt.datetime) -> Delta:
-    """Full order detail of every customer with an order-detail row stamped after the mark."""
+    """Full order detail of every customer with an order-detail row stamped after the mark.
+
+    The candidates' detail is persisted: it is read once to find the touched
+    customers and the newest stamp, and again to recompute their months.
+    """
     candidates = candidate_customers(star, mark)
-    detail = order_detail(star, star.f_order.join(candidates, "customer_id", "left_semi"))
+    detail = order_detail(star, star.f_order.join(candidates, "customer_id", "left_semi")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     changed = detail.filter(newest_stamp() > stamp(mark))
     touched = changed.select("customer_id").distinct()
     newest = changed.agg(F.max(newest_stamp())).first()[0]
-    return Delta(detail.join(touched, "customer_id", "left_semi"), newest)
+    return Delta(detail.join(touched, "customer_id", "left_semi"), newest, detail)
 
 
 @dataclass
@@ -113,8 +125,19 @@ def upsert_report(report: DataFrame, rows: DataFrame, run_ts) -> MergeResult:
 
 
 def write_report(report: DataFrame, path: str) -> DataFrame:
-    """Write a report version partitioned by period and read it back."""
-    with_report_schema(report).write.mode("errorifexists").partitionBy("report_period").parquet(path)
+    """Write a report version partitioned by period and read it back.
+
+    Rows are range-partitioned on (period, customer) first, so each task
+    writes a contiguous slice into one or two period folders instead of every
+    task writing a small file into every period.
+    """
+    (
+        with_report_schema(report)
+        .repartitionByRange("report_period", "customer_id")
+        .write.mode("errorifexists")
+        .partitionBy("report_period")
+        .parquet(path)
+    )
     return read_report(report.sparkSession, path)
 
 
@@ -138,18 +161,21 @@ def refresh(
     is written, as an interrupted refresh would.
     """
     spark = report.sparkSession
-    mark = read_mark(log)
+    last = log.agg(F.max("load_dttm"), F.coalesce(F.max("id"), F.lit(0))).first()
+    mark = last[0] if last[0] is not None else EMPTY_MARK
     delta = extract_delta(star, mark)
     entry = empty_log(spark)
     if delta.newest is None:
+        delta.release()
         return RefreshResult(report, log, entry, None)
     rows = report_metrics(delta.detail)
     merged = upsert_report(report, rows, run_ts)
     new_report = write_report(merged.table, table_path(folder, "report"))
     merged.release()
+    delta.release()
     if stop_before_log:
         return RefreshResult(new_report, log, entry, delta.newest)
-    next_id = log.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] + 1
+    next_id = last[1] + 1
     entry = spark.createDataFrame([(next_id, delta.newest)], LOAD_LOG)
     log_path = table_path(folder, "report_load_log")
     log.unionByName(entry).write.mode("errorifexists").parquet(log_path)

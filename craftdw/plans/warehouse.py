@@ -18,6 +18,7 @@ the load again on whatever was written.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -205,13 +206,22 @@ def load_dimensions(
     folder: str,
     touch: str = "always",
 ) -> tuple[Star, dict[str, DataFrame]]:
-    """Upsert and write the three dimensions; returns the star with the written versions."""
-    written, touched = {}, {}
-    for spec in DIMENSIONS:
+    """Upsert and write the three dimensions; returns the star with the written versions.
+
+    The three merges are independent, so their jobs are submitted from three
+    threads and share the cluster instead of running one after another.
+    """
+
+    def one(spec: TableSpec):
         result = load_dimension(star.tables()[spec.name], staged, spec, run_ts, touch)
-        written[spec.name] = write_table(result.table, folder, spec)
-        touched[spec.name] = result.touched
+        table = write_table(result.table, folder, spec)
         result.release()
+        return spec.name, table, result.touched
+
+    with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
+        done = list(pool.map(one, DIMENSIONS))
+    written = {name: table for name, table, _ in done}
+    touched = {name: t for name, _, t in done}
     return star.with_tables(**written), touched
 
 
