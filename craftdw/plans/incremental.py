@@ -24,8 +24,6 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,18 +50,29 @@ def read_mark(log: DataFrame) -> dt.datetime:
 
 
 def candidate_customers(star: Star, mark: dt.datetime) -> DataFrame:
-    """Customers that may have an order changed after the mark (a superset, per table)."""
+    """Customers that may have an order changed after the mark (a superset).
+
+    Each dimension is filtered on its own stamp, which its scan can skip row
+    groups on; the fact is then read once, marking rows that are themselves
+    changed or point at a changed product or craftsman (the changed keys are
+    joined by a broadcast when the planner measures them small).
+    """
     m = stamp(mark)
-    f = star.f_order
-    changed_products = star.d_product.filter(F.col("load_dttm") > m).select("product_id")
-    changed_craftsmen = star.d_craftsman.filter(F.col("load_dttm") > m).select("craftsman_id")
-    parts = [
-        f.filter(F.col("load_dttm") > m).select("customer_id"),
-        star.d_customer.filter(F.col("load_dttm") > m).select("customer_id"),
-        f.join(changed_products, "product_id", "left_semi").select("customer_id"),
-        f.join(changed_craftsmen, "craftsman_id", "left_semi").select("customer_id"),
-    ]
-    return reduce(DataFrame.unionByName, parts).distinct()
+    products = star.d_product.filter(F.col("load_dttm") > m).select(
+        "product_id", F.lit(True).alias("_p")
+    )
+    craftsmen = star.d_craftsman.filter(F.col("load_dttm") > m).select(
+        "craftsman_id", F.lit(True).alias("_c")
+    )
+    facts = (
+        star.f_order.select("customer_id", "product_id", "craftsman_id", "load_dttm")
+        .join(products, "product_id", "left")
+        .join(craftsmen, "craftsman_id", "left")
+        .filter((F.col("load_dttm") > m) | F.col("_p").isNotNull() | F.col("_c").isNotNull())
+        .select("customer_id")
+    )
+    customers = star.d_customer.filter(F.col("load_dttm") > m).select("customer_id")
+    return facts.unionByName(customers).distinct()
 
 
 @dataclass
