@@ -199,3 +199,41 @@ m AS ({metrics('history')}), c AS ({cats('delta')})""" + final
 _AW = _as_written_sql()
 MART_AS_WRITTEN_INSERT_SQL = _AW["insert"]
 MART_AS_WRITTEN_UPDATE_SQL = _AW["update"]
+
+
+def order_grain(detail: DataFrame) -> DataFrame:
+    """One row per order as the original delta groups it: ``MAX(craftsman_id)`` per order.
+
+    An order has one craftsman, so the maximum is that order's craftsman.
+    """
+    keys = [
+        "customer_id", *CUSTOMER_ATTRS, "order_id", "product_id", "product_price", "product_type",
+        "days_to_complete", "order_status", "report_period",
+    ]
+    return detail.groupBy(*keys).agg(F.max("craftsman_id").alias("popular_craftsman_id"))
+
+
+def _order_grain_sql() -> str:
+    from craftdw.plans.report import ORDER_DETAIL_SQL
+
+    keys = (
+        "customer_id, customer_name, customer_address, customer_birthday, customer_email, "
+        "order_id, product_id, product_price, product_type, days_to_complete, order_status, report_period"
+    )
+    return f"SELECT {keys}, max(craftsman_id) AS popular_craftsman_id FROM ({ORDER_DETAIL_SQL}) GROUP BY {keys}"
+
+
+ORDER_GRAIN_SQL = _order_grain_sql()
+def _affected_keys_sql() -> str:
+    from craftdw.plans.report import ORDER_DETAIL_SQL
+
+    mark = "TIMESTAMP '2023-12-01 00:00:00'"
+    newest = "greatest(fact_load_dttm, customer_load_dttm, product_load_dttm, craftsman_load_dttm)"
+    return f"""
+WITH detail AS ({ORDER_DETAIL_SQL})
+SELECT DISTINCT customer_id FROM detail
+WHERE (customer_load_dttm > {mark} OR product_load_dttm > {mark} OR craftsman_load_dttm > {mark})
+  AND customer_id IN (SELECT customer_id FROM detail WHERE {newest} <= {mark})"""
+
+
+DISTINCT_AFFECTED_KEYS_SQL = _affected_keys_sql()

@@ -565,3 +565,65 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, read_star(spark, data_dir), work_dir(spark, "stream_ingest")
     )
     return wh.fact_view(star)
+
+
+# --- single operators of the load and the refresh, each run over the batch ----
+
+
+def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consolidated batch written once as a staging table and read back."""
+    return wh.stage_canonical(read_feeds(spark, data_dir), work_dir(spark, "stage"))
+
+
+def distinct_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct business key and attribute tuples of each dimension in the batch.
+
+    One row per (dimension, tuple) in a shared layout: people fill name,
+    e-mail, address and birthday; products fill name, description, price and
+    type; columns that do not apply are NULL.
+    """
+    canonical = _canonical(spark, data_dir)
+    layout = {
+        "name": "string", "email": "string", "description": "string",
+        "price": "decimal(15,2)", "address": "string", "birthday": "date", "type": "string",
+    }
+    sources = {
+        "craftsman": (D_CRAFTSMAN, {"name": "craftsman_name", "email": "craftsman_email",
+                                    "address": "craftsman_address", "birthday": "craftsman_birthday"}),
+        "product": (D_PRODUCT, {"name": "product_name", "description": "product_description",
+                                "price": "product_price", "type": "product_type"}),
+        "customer": (D_CUSTOMER, {"name": "customer_name", "email": "customer_email",
+                                  "address": "customer_address", "birthday": "customer_birthday"}),
+    }
+    parts = []
+    for dim, (spec, cols) in sources.items():
+        rows = wh.dimension_rows(canonical, spec)
+        parts.append(
+            rows.select(
+                F.lit(dim).alias("dimension"),
+                *[
+                    (F.col(cols[c]) if c in cols else F.lit(None)).cast(t).alias(c)
+                    for c, t in layout.items()
+                ],
+            )
+        )
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def distinct_affected_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers already in the report whose craftsman, customer or product row changed."""
+    detail = _detail(spark, data_dir)
+    mark = _mark_dt(REFRESH_MARK)
+    delta = aw.dimension_delta(detail, mark).select("customer_id").distinct()
+    return delta.join(aw.existing_customers(detail, mark), "customer_id", "left_semi")
+
+
+def order_grain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original refresh's delta at order grain: one row per order and its own craftsman."""
+    return aw.order_grain(_detail(spark, data_dir))
+
+
+def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report in period order, customers ascending within a period, with its position."""
+    report = customer_report(spark, data_dir)
+    return assign_identity(report, "position", ["report_period", "customer_id"])

@@ -258,3 +258,7 @@ def detail_sql(suffix: str = "") -> str:
     for t in ("f_order", "d_customer", "d_product", "d_craftsman"):
         out = out.replace(f"JOIN {t} ", f"JOIN {t}{suffix} ").replace(f"FROM {t} ", f"FROM {t}{suffix} ")
     return out
+SORT_REPORT_SQL = (
+    "SELECT CAST(row_number() OVER (ORDER BY report_period, customer_id) AS BIGINT) AS position, r.* "
+    "FROM (" + CUSTOMER_REPORT_SQL + ") r"
+)

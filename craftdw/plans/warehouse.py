@@ -397,3 +397,22 @@ def export_by_month(fact: DataFrame, path: str) -> DataFrame:
     return fact.sparkSession.read.schema(schema).parquet(path)
 # A load restarted at 11:00 on the written dimensions equals one clean load then.
 LOAD_WAREHOUSE_RESTART_SQL = _load_ctes("2024-01-02 11:00:00") + _fact_view_sql("f_order_out")
+
+
+def _distinct_dimension_rows_sql() -> str:
+    from craftdw.sources.feeds import UNION_SOURCES_SQL
+
+    return f"""WITH canon AS ({UNION_SOURCES_SQL})
+SELECT DISTINCT 'craftsman' AS dimension, craftsman_name AS name, craftsman_email AS email,
+       CAST(NULL AS VARCHAR) AS description, CAST(NULL AS DECIMAL(15,2)) AS price,
+       craftsman_address AS address, craftsman_birthday AS birthday, CAST(NULL AS VARCHAR) AS type
+FROM canon WHERE craftsman_name IS NOT NULL AND craftsman_email IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'product', product_name, NULL, product_description, product_price, NULL, NULL, product_type
+FROM canon WHERE product_name IS NOT NULL AND product_description IS NOT NULL AND product_price IS NOT NULL
+UNION ALL
+SELECT DISTINCT 'customer', customer_name, customer_email, NULL, NULL, customer_address, customer_birthday, NULL
+FROM canon WHERE customer_name IS NOT NULL AND customer_email IS NOT NULL"""
+
+
+DISTINCT_DIMENSION_ROWS_SQL = _distinct_dimension_rows_sql()
