@@ -76,9 +76,19 @@ def pair_and_rank(metrics: DataFrame, counts: DataFrame) -> DataFrame:
     return kept.select(*[c for c in REPORT_COLS if c != "id"])
 
 
-def insert_candidates(detail: DataFrame) -> DataFrame:
-    """Rows the insert branch adds when every customer is new."""
-    return pair_and_rank(period_metrics(detail, "product"), craftsman_category_counts(detail))
+def insert_candidates(detail: DataFrame, delta: DataFrame | None = None) -> DataFrame:
+    """Rows the insert branch adds for the new customers' ``detail``.
+
+    Category counts come from the whole ``delta`` (new and existing customers
+    alike); on a first refresh the delta is the detail itself.
+    """
+    counts = craftsman_category_counts(delta if delta is not None else detail)
+    return pair_and_rank(period_metrics(detail, "product"), counts)
+
+
+def consumed_mark(delta: DataFrame) -> F.Column:
+    """The mark the original logs: the newest craftsman, customer or product stamp in the delta."""
+    return F.greatest(*[F.max(c) for c in DIMENSION_STAMPS])
 
 
 def existing_customers(detail: DataFrame, mark: dt.datetime) -> DataFrame:

@@ -525,18 +525,23 @@ def mart_as_written_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_as_written_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored report after the original insert and update: a first refresh at the
-    mark, then a second whose update matches stored rows on the customer alone."""
+    """The stored report after the original insert and update statements.
+
+    A first refresh sees the star as of the mark and inserts every customer;
+    the second reads its mark as the newest dimension stamp the first
+    consumed, inserts the new customers of the dimension delta, and updates
+    stored rows matched on the customer alone.
+    """
     star = read_star(spark, data_dir)
-    mark = _mark_dt(REFRESH_MARK)
-    first = aw.insert_candidates(rpt.order_detail(star.as_of(REFRESH_MARK)))
+    first_detail = rpt.order_detail(star.as_of(REFRESH_MARK))
+    first = aw.insert_candidates(first_detail)
     stored = aw.apply_refresh(inc.empty_report(spark), first, inc.empty_report(spark).drop("id"))
+    mark = first_detail.agg(aw.consumed_mark(first_detail)).first()[0] or inc.EMPTY_MARK
     detail = rpt.order_detail(star)
+    delta = aw.dimension_delta(detail, mark)
     held = stored.select("customer_id").distinct()
-    new_rows = detail.join(aw.dimension_delta(detail, mark), "order_id", "left_semi").join(
-        held, "customer_id", "left_anti"
-    )
-    inserts = aw.insert_candidates(new_rows)
+    new_rows = delta.join(held, "customer_id", "left_anti")
+    inserts = aw.insert_candidates(new_rows, delta)
     updates = aw.update_candidates(detail, held, mark)
     return aw.apply_refresh(stored, inserts, updates)
 

@@ -113,3 +113,27 @@ def test_constraint_check_counts_null_category(spark):
     assert checks["top_product_category"] == 1
     assert checks["id (key)"] == 0
     assert checks["customer_money"] == 0
+
+
+def test_as_written_update_matches_on_customer_alone(spark):
+    stored = aw.apply_refresh(
+        inc.empty_report(spark),
+        aw.insert_candidates(rpt.order_detail(golden_star(spark))),
+        inc.empty_report(spark).drop("id"),
+    )
+    assert sorted(r.id for r in stored.collect()) == [1, 2, 3, 4]
+    star = golden_star(spark, craftsman2_ts=T2)
+    detail = rpt.order_detail(star)
+    updates = aw.update_candidates(detail, stored.select("customer_id").distinct(), dt.datetime(2024, 1, 1, 12))
+    after = aw.apply_refresh(stored, updates.limit(0), updates)
+    by_customer = {}
+    for r in after.collect():
+        by_customer.setdefault(r.customer_id, []).append(r)
+    assert sorted(r.id for r in after.collect()) == [1, 2, 3, 4]
+    # customer 3 had two stored rows (decor and toys); both now hold the same candidate
+    three = by_customer[3]
+    assert len(three) == 2 and len({(r.report_period, r.top_product_category) for r in three}) == 1
+    # the fee is set from customer_money, as the original update statement does
+    one = by_customer[1][0]
+    assert one.report_period == "2022-02" and one.customer_money == Decimal("40.50")
+    assert one.platform_money == 41
