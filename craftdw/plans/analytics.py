@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 
 from craftdw.functions.columns import most_frequent, status_counts
 from craftdw.operators.checks import key_violation_count, null_violations
-from craftdw.plans.report import ORDER_DETAIL_SQL, median_days, revenue_columns
-from craftdw.schemas import DIMENSIONS, REPORT_REQUIRED
+from craftdw.plans.report import (
+    CUSTOMER_REPORT_SQL,
+    ORDER_DETAIL_SQL,
+    REPORT_METRICS_SQL,
+    median_days,
+    revenue_columns,
+)
+from craftdw.schemas import DIMENSIONS, REPORT_REQUIRED, SPECS
 from craftdw.sources.tables import Star
 
 CM = ["customer_id", "report_period"]
@@ -166,7 +172,7 @@ def star_referential_check(star: Star) -> DataFrame:
     """Violation counts: fact ids missing from a dimension, and repeated or NULL ids."""
     f = star.f_order
     checks = []
-    for spec in (star_spec("d_product"), star_spec("d_craftsman"), star_spec("d_customer")):
+    for spec in (SPECS["d_product"], SPECS["d_craftsman"], SPECS["d_customer"]):
         dim = star.tables()[spec.name].select(spec.id_col)
         orphans = f.select(spec.id_col).join(dim, spec.id_col, "left_anti")
         checks.append(
@@ -193,12 +199,6 @@ def star_referential_check(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, checks)
 
 
-def star_spec(name: str):
-    from craftdw.schemas import SPECS
-
-    return SPECS[name]
-
-
 def mart_fact_reconciliation(detail: DataFrame, report: DataFrame) -> DataFrame:
     """Per month, fact orders and spend against the report's sums; matches must hold."""
     fact = detail.groupBy("report_period").agg(
@@ -398,14 +398,14 @@ SELECT 'f_order.order_id', CAST(coalesce(sum(n), 0) AS BIGINT) FROM (
   SELECT count(*) AS n FROM f_order GROUP BY order_id HAVING count(*) > 1 OR order_id IS NULL
 )
 """
-MART_FACT_RECONCILIATION_SQL = _D + """
+MART_FACT_RECONCILIATION_SQL = _D + f"""
 , fact AS (
   SELECT report_period, count(*) AS fact_orders, sum(product_price) AS fact_money
   FROM detail GROUP BY report_period
 ),
 rep AS (
   SELECT report_period, sum(count_order) AS report_orders, sum(customer_money) AS report_money
-  FROM ({metrics}) GROUP BY report_period
+  FROM ({REPORT_METRICS_SQL.format(detail=ORDER_DETAIL_SQL)}) GROUP BY report_period
 )
 SELECT f.report_period, CAST(f.fact_orders AS BIGINT) AS fact_orders,
        CAST(r.report_orders AS BIGINT) AS report_orders,
@@ -414,31 +414,14 @@ SELECT f.report_period, CAST(f.fact_orders AS BIGINT) AS fact_orders,
        coalesce(f.fact_orders = r.report_orders AND f.fact_money = r.report_money, FALSE) AS matches
 FROM fact f LEFT JOIN rep r USING (report_period)
 """
-MART_CONSTRAINT_CHECK_SQL = """
-WITH r AS ({report})
+_NULL_COUNTS = ", ".join(f'count(*) FILTER (WHERE "{c}" IS NULL) AS "{c}"' for c in REPORT_REQUIRED)
+MART_CONSTRAINT_CHECK_SQL = f"""
+WITH r AS ({CUSTOMER_REPORT_SQL})
 SELECT column_name, CAST(violations AS BIGINT) AS violations FROM (
-  UNPIVOT (SELECT {counts} FROM r) ON COLUMNS(*) INTO NAME column_name VALUE violations
+  UNPIVOT (SELECT {_NULL_COUNTS} FROM r) ON COLUMNS(*) INTO NAME column_name VALUE violations
 )
 UNION ALL
 SELECT 'id (key)', CAST(coalesce(sum(n), 0) AS BIGINT) FROM (
   SELECT count(*) AS n FROM r GROUP BY id HAVING count(*) > 1 OR id IS NULL
 )
 """
-
-
-def _finish_sql():
-    from craftdw.plans import report as rpt
-
-    global MART_FACT_RECONCILIATION_SQL, MART_CONSTRAINT_CHECK_SQL
-    MART_FACT_RECONCILIATION_SQL = MART_FACT_RECONCILIATION_SQL.replace(
-        "{metrics}", rpt.REPORT_METRICS_SQL.format(detail=ORDER_DETAIL_SQL)
-    )
-    MART_CONSTRAINT_CHECK_SQL = MART_CONSTRAINT_CHECK_SQL.format(
-        report=rpt.CUSTOMER_REPORT_SQL,
-        counts=", ".join(
-            f'count(*) FILTER (WHERE "{c}" IS NULL) AS "{c}"' for c in REPORT_REQUIRED
-        ),
-    )
-
-
-_finish_sql()

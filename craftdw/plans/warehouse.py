@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from craftdw.functions.columns import stamp
+from craftdw.functions.columns import report_period, stamp
 from craftdw.operators.merge import MergeResult, key_not_null, merge_upsert
 from craftdw.schemas import (
     CANONICAL,
@@ -384,8 +384,6 @@ def export_by_month(fact: DataFrame, path: str) -> DataFrame:
     task writes one contiguous slice: a month spreads over several tasks when
     it is large, and small months do not scatter into a file per task.
     """
-    from craftdw.functions.columns import report_period
-
     out = fact.withColumn("report_period", report_period("order_created_date"))
     (
         out.repartitionByRange("report_period", "order_id")
