@@ -46,15 +46,18 @@ def assign_identity(
     order_by: Sequence[str | Column],
     start: int = 0,
     single_task_limit: int = SINGLE_TASK_LIMIT,
+    count: int | None = None,
 ) -> DataFrame:
     """Number rows ``start + 1 ...`` in ``order_by`` order; the id becomes the first column.
 
     The order must be total (no two rows equal in ``order_by``) for ids to be
-    reproducible; ids are always distinct.
+    reproducible; ids are always distinct.  ``count``, when the caller already
+    knows the number of rows, saves counting them again.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     others = [c for c in rows.columns if c != id_col]
-    if rows.count() <= single_task_limit:
+    n = rows.count() if count is None else count
+    if n <= single_task_limit:
         w = Window.orderBy(*[o.asc_nulls_first() for o in order])
         numbered = rows.withColumn(id_col, (F.lit(start) + F.row_number().over(w)).cast("long"))
         return numbered.select(id_col, *others)

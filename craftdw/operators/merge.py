@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from craftdw.functions.columns import stamp
-from craftdw.operators.identity import assign_identity, max_id
+from craftdw.operators.identity import assign_identity
 
 
 class DuplicateSourceKey(ValueError):
@@ -98,7 +98,11 @@ def merge_upsert(
         keyed = survivors(keyed, key, update_cols)
     elif duplicates == "strict":
         keyed = keyed.distinct()
+    # A NULL in a key column never matches, so such rows join as inserts on
+    # their own; they are kept apart from the survivor grouping, which would
+    # treat NULLs as equal and collapse them.
     null_keyed = src.filter(~key_not_null(src, key)).distinct()
+    keyed = keyed.unionByName(null_keyed)
 
     t = target.select(*[F.col(c).alias(f"t_{c}") for c in cols], F.lit(True).alias("_t"))
     s = keyed.select(*[F.col(c).alias(f"s_{c}") for c in key + update_cols], F.lit(True).alias("_s"))
@@ -129,7 +133,7 @@ def merge_upsert(
 
     def value(c: str):
         if c in key:
-            return F.coalesce(F.col(f"t_{c}"), F.col(f"s_{c}"))
+            return F.when(F.col("_t").isNotNull(), F.col(f"t_{c}")).otherwise(F.col(f"s_{c}"))
         if c in update_cols:
             return F.when(F.col("_s").isNotNull(), F.col(f"s_{c}")).otherwise(F.col(f"t_{c}"))
         if c == stamp_col:
@@ -144,20 +148,16 @@ def merge_upsert(
     merged = joined.select(*[value(c).alias(c) for c in cols], action.alias("_action"))
     existing = merged.filter(F.col("_action").isNull() | (F.col("_action") == "update"))
 
-    new = merged.filter(F.col("_action") == "insert").drop(id_col)
-    if null_keyed.columns:
-        extra = null_keyed.select(
-            *[
-                F.col(c) if c in key + update_cols else
-                (ts.alias(c) if c == stamp_col else F.lit(None).cast(target.schema[c].dataType).alias(c))
-                for c in cols
-                if c != id_col
-            ],
-            F.lit("insert").alias("_action"),
-        )
-        new = new.unionByName(extra)
-    start = max_id(target, id_col)
-    new = assign_identity(new, id_col, key + update_cols, start)
+    top, inserts = joined.agg(
+        F.coalesce(F.max(f"t_{id_col}"), F.lit(0)), F.count_if(F.col("_t").isNull())
+    ).first()
+    new = assign_identity(
+        merged.filter(F.col("_action") == "insert").drop(id_col),
+        id_col,
+        key + update_cols,
+        int(top),
+        count=inserts,
+    )
 
     everything = existing.unionByName(new.select(*cols, "_action"))
     table = everything.select(*cols)
