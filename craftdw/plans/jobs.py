@@ -101,7 +101,9 @@ def _merge_dimension(spark, data_dir, spec, run_ts, touch="always") -> DataFrame
     star = read_star(spark, data_dir)
     canonical = union_sources(read_feeds(spark, data_dir))
     result = wh.load_dimension(star.tables()[spec.name], canonical, spec, run_ts, touch)
-    return wh.write_table(result.table, work_dir(spark, f"merge_{spec.name}"), spec)
+    written = wh.write_table(result.table, work_dir(spark, f"merge_{spec.name}"), spec)
+    result.release()
+    return written
 
 
 def merge_dim_craftsman(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
