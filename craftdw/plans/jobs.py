@@ -50,10 +50,11 @@ BATCH_RUN_TS = "2024-01-02 10:00:00"
 
 
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly customer report built in full from the star."""
-    work_dir(spark, "customer_report")
+    """The monthly customer report built in full from the star, written as a
+    report table partitioned by period and read back with its declared schema."""
     star = read_star(spark, data_dir)
-    return rpt.customer_report(rpt.order_detail(star))
+    report = rpt.customer_report(rpt.order_detail(star))
+    return inc.write_report(report, table_path(work_dir(spark, "customer_report"), "report"))
 
 
 # --- the warehouse load ------------------------------------------------------
