@@ -33,3 +33,19 @@ MORE = [
 @pytest.mark.parametrize("name,sql", MORE, ids=[c[0] for c in MORE])
 def test_more_matches_sql(spark, odd_dir, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, odd_dir), odd_dir, sql)
+
+
+def test_refresh_without_new_stamps_changes_nothing(spark, odd_dir):
+    import tempfile
+
+    from craftdw.sources.tables import read_star
+
+    star = read_star(spark, odd_dir)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = inc.refresh(star, inc.empty_report(spark), inc.empty_log(spark), f"{folder}/1", "2024-01-02 10:00:00")
+    again = inc.refresh(star, first.report, first.log, f"{folder}/2", "2024-01-03 10:00:00")
+    assert again.newest is None
+    assert again.log.count() == first.log.count() == 1
+    assert sorted(map(tuple, again.report.collect()), key=repr) == sorted(
+        map(tuple, first.report.collect()), key=repr
+    )

@@ -25,3 +25,26 @@ def test_load_warehouse(spark, sf_small):
 
 def test_merge_fact_order(spark, odd_dir):
     assert_same_rows(jobs.merge_fact_order(spark, odd_dir), odd_dir, wh.MERGE_FACT_ORDER_SQL)
+
+
+def test_restart_equals_clean_load(spark, odd_dir):
+    assert_same_rows(jobs.load_warehouse_restart(spark, odd_dir), odd_dir, wh.LOAD_WAREHOUSE_RESTART_SQL)
+
+
+def test_export_reads_back_as_the_fact(spark, sf_small):
+    import tempfile
+
+    from craftdw.sources.tables import read_star
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    loaded = wh.load_warehouse(
+        read_star(spark, sf_small), read_feeds(spark, sf_small), "2024-01-02 10:00:00", folder
+    )
+    exported = wh.export_by_month(loaded.star.f_order, f"{folder}/by_month")
+    fact = loaded.star.f_order
+    assert sorted(map(tuple, exported.drop("report_period").collect()), key=repr) == sorted(
+        map(tuple, fact.collect()), key=repr
+    )
+    stats = {r.statistic: r.value for r in loaded.stats.collect()}
+    assert set(stats) == {"collapsed_rows", "quarantined_rows"}
+    assert stats["quarantined_rows"] == loaded.quarantined.count()
