@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from craftdw.functions.columns import report_period, status_stage
@@ -131,26 +131,33 @@ def cross_feed_duplicate_orders(feeds: Feeds) -> DataFrame:
 
 
 def feed_volume(feeds: Feeds) -> DataFrame:
-    """Rows per source before and after deduplication, and rows no other source holds."""
-    per_source_row = _tagged(feeds).groupBy(*CANONICAL_COLS, "source").agg(
-        F.count(F.lit(1)).alias("n")
+    """Rows per source before and after deduplication, and rows no other source holds.
+
+    One shuffle: each distinct canonical row is grouped once with its count
+    per source; a single global aggregate then sums those per source.
+    """
+    sources = [1, 2, 3, 4]
+    per_row = _tagged(feeds).groupBy(*CANONICAL_COLS).agg(
+        *[F.count_if(F.col("source") == n).alias(f"n{n}") for n in sources]
     )
-    row = Window.partitionBy(*CANONICAL_COLS)
-    marked = per_source_row.withColumn("holders", F.count(F.lit(1)).over(row)).withColumn(
-        "first_holder", F.min("source").over(row)
+    holders = reduce(lambda a, b: a + b, [(F.col(f"n{n}") > 0).cast("int") for n in sources])
+    totals = per_row.agg(
+        *[F.sum(f"n{n}").alias(f"conformed{n}") for n in sources],
+        *[F.count_if(F.col(f"n{n}") > 0).alias(f"distinct{n}") for n in sources],
+        *[F.count_if((F.col(f"n{n}") > 0) & (holders == 1)).alias(f"exclusive{n}") for n in sources],
+        F.count(F.lit(1)).alias("distinct0"),
     )
-    per_source = marked.groupBy("source").agg(
-        F.sum("n").cast("long").alias("conformed_rows"),
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if(F.col("holders") == 1).alias("exclusive_rows"),
+    rows = ", ".join(
+        f"{n}, conformed{n}, distinct{n}, exclusive{n}" for n in sources
+    ) + ", 0, conformed1 + conformed2 + conformed3 + conformed4, distinct0, CAST(NULL AS BIGINT)"
+    return totals.select(
+        F.expr(f"stack(5, {rows}) as (source, conformed_rows, distinct_rows, exclusive_rows)")
+    ).select(
+        F.col("source").cast("int"),
+        F.col("conformed_rows").cast("long"),
+        F.col("distinct_rows").cast("long"),
+        F.col("exclusive_rows").cast("long"),
     )
-    total = marked.agg(
-        F.lit(0).alias("source"),
-        F.sum("n").cast("long").alias("conformed_rows"),
-        F.count_if(F.col("source") == F.col("first_holder")).alias("distinct_rows"),
-        F.lit(None).cast("long").alias("exclusive_rows"),
-    )
-    return per_source.unionByName(total).withColumn("source", F.col("source").cast("int"))
 
 
 def dimension_version_conflicts(canonical: DataFrame) -> DataFrame:
