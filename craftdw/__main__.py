@@ -2,6 +2,8 @@
 
     python -m craftdw --list
     python -m craftdw JOB DATA_FOLDER OUTPUT_FOLDER [--run-ts "2024-01-02 10:00:00"]
+    python -m craftdw nightly --feeds F --star S [--report R] --out O --run-ts T
+    python -m craftdw create-tables --out O
 
 The session takes its settings from spark-submit / spark-defaults; the
 recommended settings in craftdw.session are applied on top.  The output
@@ -31,7 +33,31 @@ def available() -> dict:
     }
 
 
+def operational(argv: list[str]) -> int:
+    """The ``nightly`` and ``create-tables`` commands over explicit table locations."""
+    from craftdw.plans.nightly import create_tables, nightly
+
+    parser = argparse.ArgumentParser(prog=f"craftdw {argv[0]}")
+    parser.add_argument("--feeds")
+    parser.add_argument("--star")
+    parser.add_argument("--report")
+    parser.add_argument("--out", required=True)
+    parser.add_argument("--run-ts")
+    args = parser.parse_args(argv[1:])
+    spark = configure(SparkSession.builder.appName(f"craftdw-{argv[0]}")).getOrCreate()
+    if argv[0] == "create-tables":
+        create_tables(spark, args.out)
+        return 0
+    if not (args.feeds and args.star and args.run_ts):
+        parser.error("nightly needs --feeds, --star and --run-ts")
+    nightly(spark, args.feeds, args.star, args.out, args.run_ts, args.report)
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] in ("nightly", "create-tables"):
+        return operational(argv)
     parser = argparse.ArgumentParser(prog="craftdw", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
     parser.add_argument("data_folder", nargs="?")
