@@ -1,8 +1,9 @@
 """MERGE, UPDATE ... FROM and INSERT on DataFrames.
 
-``merge_upsert`` is a type-1 upsert: a full outer join of the target with the
-source on the business key, with presence flags (not ``coalesce``) deciding
-whether a row matched, so a NULL in the source overwrites the old value.  Rows
+``merge_upsert`` is a type-1 upsert: the target left-joined to the source on
+the business key, with a presence flag (not ``coalesce``) deciding whether a
+row matched, so a NULL in the source overwrites the old value; new keys come
+from an anti join of the source against the target's key columns.  Rows
 are never deleted.  The result is a new table version; writing it to the path
 the target was read from would destroy the data, so callers write elsewhere.
 """
@@ -98,20 +99,18 @@ def merge_upsert(
         keyed = survivors(keyed, key, update_cols)
     elif duplicates == "strict":
         keyed = keyed.distinct()
-    # A NULL in a key column never matches, so such rows join as inserts on
-    # their own; they are kept apart from the survivor grouping, which would
-    # treat NULLs as equal and collapse them.
-    null_keyed = src.filter(~key_not_null(src, key)).distinct()
-    keyed = keyed.unionByName(null_keyed)
 
-    t = target.select(*[F.col(c).alias(f"t_{c}") for c in cols], F.lit(True).alias("_t"))
+    # Existing rows: the target left-joined to the source versions.  This is
+    # the only pass over whole target rows and it streams straight into the
+    # caller's write; nothing table-sized is cached.
+    t = target.select(*[F.col(c).alias(f"t_{c}") for c in cols])
     s = keyed.select(*[F.col(c).alias(f"s_{c}") for c in key + update_cols], F.lit(True).alias("_s"))
     on = [F.col(f"t_{k}") == F.col(f"s_{k}") for k in key]
-    joined = t.join(s, on, "full_outer").persist(StorageLevel.MEMORY_AND_DISK)
+    joined = t.join(s, on, "left")
 
     if duplicates == "strict":
         clash = (
-            joined.filter(F.col("_t") & F.col("_s"))
+            joined.filter(F.col("_s").isNotNull())
             .groupBy(f"t_{id_col}")
             .count()
             .filter(F.col("count") > 1)
@@ -119,10 +118,9 @@ def merge_upsert(
             .count()
         )
         if clash:
-            joined.unpersist()
             raise DuplicateSourceKey("an existing key receives two source versions")
 
-    matched = F.col("_t").isNotNull() & F.col("_s").isNotNull()
+    matched = F.col("_s").isNotNull()
     if touch == "always":
         restamp = matched
     else:
@@ -132,37 +130,42 @@ def merge_upsert(
         restamp = matched & differs
 
     def value(c: str):
-        if c in key:
-            return F.when(F.col("_t").isNotNull(), F.col(f"t_{c}")).otherwise(F.col(f"s_{c}"))
         if c in update_cols:
-            return F.when(F.col("_s").isNotNull(), F.col(f"s_{c}")).otherwise(F.col(f"t_{c}"))
+            return F.when(matched, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}"))
         if c == stamp_col:
-            return F.when(restamp | F.col("_t").isNull(), ts).otherwise(F.col(f"t_{c}"))
+            return F.when(restamp, ts).otherwise(F.col(f"t_{c}"))
         return F.col(f"t_{c}")
 
-    action = (
-        F.when(F.col("_t").isNull(), F.lit("insert"))
-        .when(matched, F.lit("update"))
-        .otherwise(F.lit(None).cast("string"))
+    action = F.when(matched, F.lit("update")).otherwise(F.lit(None).cast("string"))
+    existing = joined.select(*[value(c).alias(c) for c in cols], action.alias("_action"))
+
+    # New rows: source versions whose key no target row holds, found with an
+    # anti join against the target's key columns only.  A NULL in a key column
+    # never matches, so such rows are always new; they are kept apart from the
+    # survivor grouping, which would treat NULLs as equal and collapse them.
+    null_keyed = src.filter(~key_not_null(src, key)).distinct()
+    new = (
+        keyed.join(target.select(*key), key, "left_anti")
+        .unionByName(null_keyed)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    merged = joined.select(*[value(c).alias(c) for c in cols], action.alias("_action"))
-    existing = merged.filter(F.col("_action").isNull() | (F.col("_action") == "update"))
-
-    top, inserts = joined.agg(
-        F.coalesce(F.max(f"t_{id_col}"), F.lit(0)), F.count_if(F.col("_t").isNull())
-    ).first()
-    new = assign_identity(
-        merged.filter(F.col("_action") == "insert").drop(id_col),
-        id_col,
-        key + update_cols,
-        int(top),
-        count=inserts,
+    count = new.count()
+    top = target.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
+    numbered = assign_identity(new, id_col, key + update_cols, int(top), count=count)
+    inserted = numbered.select(
+        *[
+            F.col(c)
+            if c in (id_col, *key, *update_cols)
+            else (ts if c == stamp_col else F.lit(None).cast(target.schema[c].dataType)).alias(c)
+            for c in cols
+        ],
+        F.lit("insert").alias("_action"),
     )
 
-    everything = existing.unionByName(new.select(*cols, "_action"))
+    everything = existing.unionByName(inserted)
     table = everything.select(*cols)
     touched = everything.filter(F.col("_action").isNotNull()).withColumnRenamed("_action", "action")
-    return MergeResult(table, touched, [joined])
+    return MergeResult(table, touched, [new])
 
 
 def update_from(
