@@ -109,25 +109,24 @@ def _tagged(feeds: Feeds) -> DataFrame:
 
 
 def cross_feed_duplicate_orders(feeds: Feeds) -> DataFrame:
-    """Source order ids arriving through two or more sources after conforming."""
-    tagged = _tagged(feeds)
-    sources = (
-        tagged.select("order_id", "source")
-        .distinct()
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("sources"))
-        .filter(F.col("sources") >= 2)
+    """Source order ids arriving through two or more sources after conforming.
+
+    Each distinct conformed row keeps a bitmask of the sources holding it
+    (``bit_or``, combined map-side); per order id the masks are OR-ed again and
+    their set bits counted, so no group ever gathers a list of rows.
+    """
+    per_row = _tagged(feeds).groupBy(*CANONICAL_COLS).agg(
+        F.bit_or(F.expr("shiftleft(1, source - 1)")).alias("mask")
     )
-    rows = (
-        tagged.select(*CANONICAL_COLS)
-        .distinct()
-        .groupBy("order_id")
+    return (
+        per_row.groupBy("order_id")
         .agg(
+            F.bit_count(F.bit_or("mask")).cast("long").alias("sources"),
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("order_status").alias("statuses"),
         )
+        .filter(F.col("sources") >= 2)
     )
-    return sources.join(rows, "order_id").select("order_id", "sources", "rows", "statuses")
 
 
 def feed_volume(feeds: Feeds) -> DataFrame:
