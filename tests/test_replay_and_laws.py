@@ -140,3 +140,56 @@ def test_stream_ingest_equals_batch_load_of_source_one(spark, odd_dir):
         assert sorted(map(tuple, a.select(*keep).collect()), key=repr) == sorted(
             map(tuple, b.select(*keep).collect()), key=repr
         )
+
+
+def _two_part_folder(spark, src_dir, table):
+    """A data folder whose ``table`` gets its rows in two halves of files, second half held back."""
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in [*FEED_SCHEMAS, "d_craftsman", "d_product", "d_customer", "f_order"]:
+        if name != table:
+            spark.read.parquet(os.path.join(src_dir, f"{name}.parquet")).coalesce(1).write.parquet(
+                os.path.join(out, f"{name}.parquet")
+            )
+    rows = spark.read.parquet(os.path.join(src_dir, f"{table}.parquet")).withColumn("_h", F.rand(3) < 0.5)
+    target = os.path.join(out, f"{table}.parquet")
+    rows.filter("_h").drop("_h").repartition(2).write.parquet(target)
+
+    def add_rest():
+        rest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        rows.filter("not _h").drop("_h").repartition(2).write.parquet(f"{rest}/part")
+        for f in os.listdir(f"{rest}/part"):
+            if f.endswith(".parquet"):
+                os.rename(f"{rest}/part/{f}", os.path.join(target, f"late-{f}"))
+
+    return out, add_rest
+
+
+def test_stream_restart_neither_loses_nor_repeats(spark, odd_dir):
+    data, add_rest = _two_part_folder(spark, odd_dir, "f_order")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = sj.stream_customer_report(spark, data, folder, max_files=1)
+    ids_before = {(r.customer_id, r.report_period): r.id for r in first.collect()}
+    add_rest()
+    again = sj.stream_customer_report(spark, data, folder, max_files=1)
+    full = rpt.report_metrics(rpt.order_detail(read_star(spark, odd_dir)))
+    assert sorted(map(tuple, again.select(*REPORT_METRIC_COLS).collect()), key=repr) == sorted(
+        map(tuple, full.collect()), key=repr
+    )
+    ids_after = {(r.customer_id, r.report_period): r.id for r in again.collect()}
+    assert all(ids_after[k] == v for k, v in ids_before.items())
+    assert len(set(ids_after.values())) == len(ids_after)
+
+
+def test_stream_counts_restart(spark, odd_dir):
+    data, add_rest = _two_part_folder(spark, odd_dir, "craft_market_wide")
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sj.stream_status_counts(spark, data, folder, 1)
+    add_rest()
+    counts = sj.stream_status_counts(spark, data, folder, 1)
+    wide = spark.read.parquet(os.path.join(odd_dir, "craft_market_wide.parquet")).distinct()
+    expected = wide.groupBy(
+        F.date_format("order_created_date", "yyyy-MM").alias("report_period"), "order_status"
+    ).count()
+    assert sorted(map(tuple, counts.collect()), key=repr) == sorted(
+        map(tuple, expected.collect()), key=repr
+    )
