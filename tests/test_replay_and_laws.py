@@ -193,3 +193,29 @@ def test_stream_counts_restart(spark, odd_dir):
     assert sorted(map(tuple, counts.collect()), key=repr) == sorted(
         map(tuple, expected.collect()), key=repr
     )
+
+
+def test_ingest_and_dedup_restart(spark, odd_dir):
+    data, add_rest = _two_part_folder(spark, odd_dir, "craft_market_wide")
+    given = read_star(spark, odd_dir)
+    ingest_folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    dedup_folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    sj.stream_feed_ingest(spark, data, given, ingest_folder, max_files=1)
+    sj.stream_dedup_canonical(spark, data, dedup_folder, 1)
+    add_rest()
+    streamed = sj.stream_feed_ingest(spark, data, given, ingest_folder, max_files=1)
+    canon = sj.stream_dedup_canonical(spark, data, dedup_folder, 1)
+
+    assert sorted(map(tuple, canon.collect()), key=repr) == sorted(
+        map(tuple, jobs.union_sources_job(spark, odd_dir).collect()), key=repr
+    )
+    feeds = read_feeds(spark, odd_dir)
+    only_wide = Feeds(
+        **{
+            n: (df if n == "craft_market_wide" else spark.createDataFrame([], FEED_SCHEMAS[n]))
+            for n, df in feeds.tables().items()
+        }
+    )
+    batch = wh.load_warehouse(given, only_wide, "2024-01-02 10:00:00", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    drop = ("load_dttm", "order_id")
+    assert _fact_rows(wh.fact_view(streamed), drop) == _fact_rows(wh.fact_view(batch.star), drop)
