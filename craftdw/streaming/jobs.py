@@ -154,7 +154,7 @@ def stream_customer_report(
             id_col="id",
             key=REPORT_KEY,
             update_cols=[c for c in REPORT_METRIC_COLS if c not in REPORT_KEY],
-            run_ts=dt.datetime.now(),
+            run_ts=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
             duplicates="unique",
         )
         out = commits.new_folder(batch_id)
@@ -195,7 +195,7 @@ def stream_feed_ingest(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        run_ts = dt.datetime.now().replace(microsecond=0)
+        run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
         previous = commits.latest(session, before=batch_id)
         current = load(session, previous) if previous else star
         out = commits.new_folder(batch_id)
