@@ -12,8 +12,9 @@ merges keep apart from the piece before it.  Both give the ids the model defines
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from itertools import chain
+from array import array
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,17 @@ _UNIGRAM, _BPE = 1, 2
 _KNOWN_RUNS = 500_000  # segmented runs that a worker remembers
 
 
+class _Known(dict):
+    """Encoded runs; a run that is missing is encoded when it is looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self.encode = encode
+
+    def __missing__(self, run: str) -> bytes:
+        found = self[run] = self.encode(run)
+        return found
+
+
 class Pieces:
     """A model's pieces, with encoding and decoding of single texts and of columns."""
 
@@ -51,8 +63,8 @@ class Pieces:
         # the last merge that makes each piece of a byte-pair vocabulary; some pieces are never made
         self.halves = {p: h for p in self.ids if len(h := self._merge(p, 2)) <= 2} if self.kind == _BPE else {}
         self.made = {p: self.ids[p] for p in self.halves} or self.ids
-        self.known: dict[str, bytes] = {}
-        self.apart: dict[tuple[str, str], bool] = {}
+        self.known = _Known(self._encode)
+        self.apart: dict[str, dict[str, bool]] = defaultdict(dict)  # at most one entry per pair of pieces
 
         surface = [self._surface(p, kinds) for p in proto.pieces]
         self.lengths = np.array([len(s) for s in surface], np.int64)
@@ -106,8 +118,6 @@ class Pieces:
         every pair that ever met at the boundary; had one of those scored higher than the
         merge undone next to it, it would have been merged first.
         """
-        if len(self.apart) > 2 * _KNOWN_RUNS:
-            self.apart.clear()
         if left[-1] == SPACE == right[0]:  # pieces of blanks share one score, so their order differs
             known = self._merge(left + right) == [left, right]
         else:
@@ -123,48 +133,56 @@ class Pieces:
                 met = self.ids.get(x + y)
                 if met is not None:
                     known = self.scores[met] <= end_x if undo_x else self.scores[met] < end_y
-        self.apart[left, right] = known
+        self.apart[left][right] = known
         return known
 
     def segment(self, text: str) -> Iterator[list[str]]:
         """The pieces of a normalised text, in lists, each as soon as it is certain."""
-        longest, extend = self.longest, self._extend_merged if self.kind == _BPE else self._extend_scored
+        longest, extend, n = self.longest, self._extend_merged if self.kind == _BPE else self._extend_scored, len(text)
         # for each position in the window, the last piece of its best path and the path's score
-        last, score, done, n = {0: ""}, {0: 0.0}, 0, len(text)
+        last, score, done, end = {0: ""}, {0: 0.0}, 0, 0
         while done < n:
-            end = min(n, max(last) + longest)
-            extend(text, end, done, last, score)
-            # paths that can still grow end less than a piece's length back: follow them to where they meet
-            front = {end} if end == n else set(range(max(done, end - longest + 1), end + 1))
-            while len(front) > 1:
-                latest = max(front)
-                front.remove(latest)
-                front.add(latest - len(last[latest]))
-            at = meet = front.pop()
-            path = []
+            begin, end = end + 1, min(n, end + longest)
+            extend(text, begin, end, done, last, score)
+            meet = end
+            if end < n:
+                # paths that can still grow end less than a piece's length back: follow them to where they meet
+                front = set(range(max(done, end - longest + 1), end + 1))
+                while len(front) > 1:
+                    latest = max(front)
+                    front.remove(latest)
+                    front.add(latest - len(last[latest]))
+                meet = front.pop()
+            path, at = [], meet
             while at > done:
-                path.append(last[at])
-                at -= len(last[at])
-            yield path[::-1]
+                piece = last[at]
+                path.append(piece)
+                at -= len(piece)
+            path.reverse()
+            yield path
             if meet < n:
                 last = {p: x for p, x in last.items() if p >= meet}
                 score = {p: x for p, x in score.items() if p >= meet}
             done = meet
 
-    def _extend_merged(self, text: str, stop: int, done: int, last: dict[int, str], score: dict[int, float]) -> None:
+    def _extend_merged(self, text: str, begin: int, stop: int, done: int, last: dict[int, str], score: dict[int, float]) -> None:
         made, apart, longest = self.made, self.apart, self.longest
-        for end in range(max(last) + 1, stop + 1):
-            for start in range(max(done, end - longest), end):
+        for end in range(begin, stop + 1):
+            for start in range(end - longest if end - longest > done else done, end):
                 part = text[start:end]
                 if part in made or start + 1 == end:
                     before = last[start]
-                    fits = not before or apart.get((before, part))
-                    if fits or fits is None and self._stay_apart(before, part):
-                        last[end] = part
-                        break
-
-    def _extend_scored(self, text: str, stop: int, done: int, last: dict[int, str], score: dict[int, float]) -> None:
-        for end in range(max(last) + 1, stop + 1):
+                    if before:
+                        fits = apart[before].get(part)
+                        if fits is None:
+                            fits = self._stay_apart(before, part)
+                        if not fits:
+                            continue
+                    last[end] = part
+                    break
+
+    def _extend_scored(self, text: str, begin: int, stop: int, done: int, last: dict[int, str], score: dict[int, float]) -> None:
+        for end in range(begin, stop + 1):
             for start in range(max(done, end - self.longest), end):
                 part = text[start:end]
                 found = self.ids.get(part)
@@ -174,26 +192,23 @@ class Pieces:
                         score[end], last[end] = total, part
 
     def _encode(self, run: str) -> bytes:
-        out: list[int] = []
-        for piece in chain.from_iterable(self.segment(run)):
-            found = self.ids.get(piece)
-            if found is not None:
-                out.append(found)
-            elif self.bytes:
-                out += [self.bytes[b] for b in piece.encode()]
-            elif not out or out[-1] != self.unknown:
-                out.append(self.unknown)
-        return np.array(out, np.int32).tobytes()
+        out = array("i")
+        for path in self.segment(run):
+            for piece in path:
+                found = self.ids.get(piece)
+                if found is not None:
+                    out.append(found)
+                elif self.bytes:
+                    out.extend(self.bytes[b] for b in piece.encode())
+                elif not out or out[-1] != self.unknown:
+                    out.append(self.unknown)
+        return out.tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers."""
-        runs = self.runs.findall(self.processor.normalize(text))
-        known = self.known
-        if len(known) > _KNOWN_RUNS:
-            known.clear()
-        for run in set(runs).difference(known):
-            known[run] = self._encode(run)
-        return b"".join([known[run] for run in runs])
+        if len(self.known) > _KNOWN_RUNS:
+            self.known.clear()
+        return b"".join(map(self.known.__getitem__, self.runs.findall(self.processor.normalize(text))))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts of a column of ids; NULL stays NULL."""
