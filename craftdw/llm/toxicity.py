@@ -49,7 +49,7 @@ class Link:
         z = earlier @ self.weights[len(self.words) : -1] + self.weights[-1]
         if len(self.words):
             hit = self.words[at] == feature
-            seen = np.unique(row[hit] * len(self.words) + at[hit])
+            seen = np.unique(row[hit].astype(np.int64) * len(self.words) + at[hit])
             z += np.bincount(seen // len(self.words), self.weights[seen % len(self.words)], len(earlier))
         return np.clip(z, -8, 8)
 
@@ -59,9 +59,10 @@ def _fit(feature: np.ndarray, row: np.ndarray, earlier: np.ndarray, label: np.nd
     n, positive = len(label), label.sum()
     seen = np.bincount(feature, minlength=1 << _BITS)
     with_label = np.bincount(feature, label[row], minlength=1 << _BITS)
-    expected = seen * positive / n
     words = np.flatnonzero(seen >= 5)
-    surprise = np.abs(with_label[words] - expected[words]) / np.sqrt(expected[words] + 1)
+    expected = seen[words] * positive / n
+    surprise = np.abs(with_label[words] - expected) / np.sqrt(expected + 1)
+    del seen, with_label
     words = np.sort(words[np.argsort(-surprise, kind="stable")[:most]])
 
     x = np.zeros((n, len(words) + earlier.shape[1] + 1))
@@ -129,11 +130,12 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], most_ro
         return Chain(categories, [Link(np.zeros(0, np.int64), np.zeros(i + 1)) for i in range(len(categories))])
 
     features = [np.frombuffer(r["features"], np.int32) for r in rows]
-    row = np.repeat(np.arange(len(rows)), [len(f) for f in features])
-    feature = np.concatenate(features).astype(np.int64)
-    label = np.array([r["labels"] for r in rows], float)
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(f) for f in features])
+    feature = np.concatenate(features)
+    label = np.array([r["labels"] for r in rows], np.float32)
     fold = np.arange(len(rows)) % folds
     chain, earlier = Chain(categories), np.zeros((len(rows), 0))
+    del features
     for i in range(len(categories)):
         chain.links.append(_fit(feature, row, earlier, label[:, i]))
         if i + 1 == len(categories):
