@@ -99,7 +99,7 @@ class Chain:
         return _sigmoid(odds)
 
 
-def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], most_rows: int = 12_000, folds: int = 4) -> Chain:
+def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], most_rows: int = 8_000, folds: int = 4) -> Chain:
     """Train a chain on at most ``most_rows`` labelled documents, chosen by a hash of doc_id.
 
     ``labels`` has doc_id and one 0/1 column per category, in the order of the chain;
