@@ -15,10 +15,6 @@ moving every row into one task:
 
 Whatever boundaries the range partitioner samples, the result equals the global
 row number, so ids do not depend on partition count or on the cluster.
-
-Sets of new rows up to ``single_task_limit`` rows (checked with a count) are
-numbered by one window in a single task instead, which saves the sampling,
-checkpoint and offset jobs; the ids are the same either way.
 """
 
 from __future__ import annotations
@@ -37,32 +33,23 @@ def max_id(df: DataFrame, id_col: str) -> int:
     return int(value) if value is not None else 0
 
 
-SINGLE_TASK_LIMIT = 1_000_000
-
-
 def assign_identity(
     rows: DataFrame,
     id_col: str,
     order_by: Sequence[str | Column],
     start: int = 0,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
-    count: int | None = None,
 ) -> DataFrame:
     """Number rows ``start + 1 ...`` in ``order_by`` order; the id becomes the first column.
 
     The order must be total (no two rows equal in ``order_by``) for ids to be
-    reproducible; ids are always distinct.  ``count``, when the caller already
-    knows the number of rows, saves counting them again.
+    reproducible; ids are always distinct.  The rows are computed once and written
+    to the checkpoint folder, since range partitioning reads them twice.
     """
     order = [F.col(c) if isinstance(c, str) else c for c in order_by]
     others = [c for c in rows.columns if c != id_col]
-    n = rows.count() if count is None else count
-    if n <= single_task_limit:
-        w = Window.orderBy(*[o.asc_nulls_first() for o in order])
-        numbered = rows.withColumn(id_col, (F.lit(start) + F.row_number().over(w)).cast("long"))
-        return numbered.select(id_col, *others)
     numbered = (
-        rows.repartitionByRange(*[o.asc_nulls_first() for o in order])
+        rows.checkpoint()
+        .repartitionByRange(*[o.asc_nulls_first() for o in order])
         .sortWithinPartitions(*[o.asc_nulls_first() for o in order])
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())

@@ -149,9 +149,8 @@ def merge_upsert(
         .unionByName(null_keyed)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    count = new.count()
     top = target.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
-    numbered = assign_identity(new, id_col, key + update_cols, int(top), count=count)
+    numbered = assign_identity(new, id_col, key + update_cols, int(top))
     inserted = numbered.select(
         *[
             F.col(c)

@@ -68,9 +68,12 @@ def pair_and_rank(metrics: DataFrame, counts: DataFrame) -> DataFrame:
     """Pair metric rows with their craftsman's categories; keep every rank-1 pair per customer.
 
     The rank filter becomes a per-partition top-rank step before the shuffle,
-    so a customer's window holds only candidate pairs.
+    so a customer's window holds only candidate pairs.  Only a craftsman's most
+    frequent categories, ties included, can rank first, so the others go before the join.
     """
-    pairs = metrics.join(counts, "popular_craftsman_id", "inner")
+    per_craftsman = Window.partitionBy("popular_craftsman_id").orderBy(F.desc("count_product"))
+    top = counts.withColumn("_rank", F.rank().over(per_craftsman)).filter(F.col("_rank") == 1).drop("_rank")
+    pairs = metrics.join(top, "popular_craftsman_id", "inner")
     w = Window.partitionBy("customer_id").orderBy(F.desc("count_product"))
     kept = pairs.withColumn("_rank", F.rank().over(w)).filter(F.col("_rank") == 1)
     return kept.select(*[c for c in REPORT_COLS if c != "id"])

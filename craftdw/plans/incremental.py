@@ -311,10 +311,9 @@ def rebuild_period(star: Star, report_path: str, period: str) -> DataFrame:
     rows = report_metrics(order_detail(star, fact))
     rebuilt = with_report_schema(assign_identity(rows, "id", REPORT_KEY, start_id))
     (
-        rebuilt.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("report_period")
-        .parquet(report_path)
+        rebuilt.drop("report_period")
+        .write.mode("overwrite")
+        .parquet(f"{report_path}/report_period={period}")  # also when the month has no orders left
     )
     return read_report(spark, report_path)
 

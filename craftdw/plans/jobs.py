@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from craftdw.operators.identity import assign_identity, max_id
-from craftdw.operators.merge import key_not_null
+from craftdw.operators.merge import insert_rows, key_not_null, update_from
 from craftdw.plans import analytics as an
 from craftdw.plans import as_written as aw
 from craftdw.plans import audits as au
@@ -485,6 +485,35 @@ def rebuild_report_period(spark: SparkSession, data_dir: str, period: str = "202
     return inc.rebuild_period(star, path, period)
 
 
+def insert_new_customer_reports(spark: SparkSession, data_dir: str, mark: str = "2023-12-01 00:00:00") -> DataFrame:
+    """Insert report rows of customers that the stored report does not hold; stored rows stay as they are.
+
+    The stored report here is the one built from what the star held at ``mark``.
+    """
+    star, folder = read_star(spark, data_dir), work_dir(spark, "insert_new_customers")
+    before = rpt.customer_report(rpt.order_detail(star.as_of(mark)))
+    stored = inc.write_report(before, table_path(folder, "stored"))
+    new = rpt.report_metrics(rpt.order_detail(star)).join(stored.select("customer_id"), "customer_id", "left_anti")
+    numbered = rpt.with_report_schema(assign_identity(new, "id", REPORT_KEY, max_id(stored, "id")))
+    return inc.write_report(insert_rows(stored, numbered), table_path(folder, "report"))
+
+
+def update_report_customers(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
+    """Carry the batch's customer details into the stored report; figures and ids stay as stored."""
+    folder = work_dir(spark, "update_report_customers")
+    stored = inc.write_report(
+        rpt.customer_report(rpt.order_detail(read_star(spark, data_dir))), table_path(folder, "stored")
+    )
+    customers = merge_dim_customer(spark, data_dir, run_ts)
+    details = ["customer_name", "customer_address", "customer_birthday", "customer_email"]
+    return inc.write_report(update_from(stored, customers, ["customer_id"], details), table_path(folder, "report"))
+
+
+def customer_report_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows in each month's partition of the written customer report."""
+    return customer_report(spark, data_dir).groupBy("report_period").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report left by one refresh per load night, from an empty report."""
     star = read_star(spark, data_dir)

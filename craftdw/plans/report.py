@@ -56,7 +56,9 @@ def order_detail(star: Star, fact: DataFrame | None = None) -> DataFrame:
     Fact rows whose id is missing from a dimension drop out (inner joins).  The
     plan starts from the fact; dimension sides are broadcast only when the
     planner measures them under the broadcast threshold, so growing dimensions
-    fall back to sort-merge joins.  ``fact`` may restrict the fact rows first.
+    fall back to sort-merge joins.  The product comes last: orders spread over
+    products far more evenly than over craftsmen, so a busy craftsman's rows do
+    not stay in one task for what follows.  ``fact`` may restrict the fact rows first.
     """
     f = (fact if fact is not None else star.f_order).select(
         "order_id",
@@ -78,9 +80,9 @@ def order_detail(star: Star, fact: DataFrame | None = None) -> DataFrame:
         "craftsman_id", F.col("load_dttm").alias("craftsman_load_dttm")
     )
     detail = (
-        f.join(cust, "customer_id", "inner")
+        f.join(craft, "craftsman_id", "inner")
+        .join(cust, "customer_id", "inner")
         .join(prod, "product_id", "inner")
-        .join(craft, "craftsman_id", "inner")
         .withColumn("days_to_complete", days_between("order_created_date", "order_completion_date"))
         .withColumn("report_period", report_period("order_created_date"))
     )
@@ -221,11 +223,14 @@ def craftsman_report(star: Star) -> DataFrame:
     ages = F.floor(F.months_between("order_created_date", "customer_birthday") / 12)
     money = F.sum("product_price")
     count = F.count(F.lit(1))
+    # counted per customer first: a busy craftsman has too many customers for one map of counts
+    by_customer = detail.groupBy("craftsman_id", "report_period", "customer_id").agg(count.alias("n"))
+    top_customer = by_customer.groupBy("craftsman_id", "report_period").agg(
+        F.min_by("customer_id", F.struct(-F.col("n"), "customer_id")).alias("top_customer_id")
+    )
     metrics = (
-        detail.join(craft, "craftsman_id")
-        .groupBy("craftsman_id", "report_period")
+        detail.groupBy("craftsman_id", "report_period")
         .agg(
-            *[F.first(c).alias(c) for c in CRAFTSMAN_ATTRS],
             half_away_round(money_share(money, Decimal("0.9")), 2)
             .cast("decimal(15,2)")
             .alias("craftsman_money"),
@@ -237,9 +242,10 @@ def craftsman_report(star: Star) -> DataFrame:
             F.round(F.avg(ages), 1).cast("decimal(4,1)").alias("avg_age_customer"),
             median_days().alias("median_time_order_completed"),
             most_frequent("product_type").alias("top_product_category"),
-            most_frequent("customer_id").alias("top_customer_id"),
             *status_counts(),
         )
+        .join(top_customer, ["craftsman_id", "report_period"])
+        .join(craft, "craftsman_id")
     )
     cols = [
         "craftsman_id", *CRAFTSMAN_ATTRS, "craftsman_money", "platform_money", "count_order",

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +32,9 @@ class CommitLog:
         """Folder of the newest committed batch (below ``before`` when given), or None."""
         try:
             log = spark.read.schema(COMMITS).parquet(self.path)
-        except Exception:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":  # an unreadable log must not pass for an empty one
+                raise
             return None
         if before is not None:
             log = log.filter(F.col("batch_id") < before)

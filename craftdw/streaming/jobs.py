@@ -9,7 +9,6 @@ same job on the same folder again resumes where it stopped.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,9 +39,9 @@ def read_stream(spark: SparkSession, data_dir: str, table: str, schema, max_file
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if os.path.isfile(table_path(data_dir, table)):
-        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
-    return reader.parquet(table_path(data_dir, table))
+    # a pattern, since file streams take a plain path for a folder; it works in any store
+    path = table_path(data_dir, table)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _run(query) -> None:
@@ -82,6 +81,8 @@ def stream_status_counts(
     )
     _run(q)
     latest = commits.latest(spark)
+    if latest is None:  # the stream has had no rows yet
+        return spark.createDataFrame([], "report_period string, order_status string, orders long")
     return spark.read.parquet(latest).select("report_period", "order_status", "orders")
 
 

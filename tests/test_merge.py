@@ -86,7 +86,7 @@ def test_ids_do_not_depend_on_partitioning(spark, partitions):
         (F.col("id") * 7919 % 5000).alias("k"), F.lit("v").alias("v")
     ).repartition(partitions)
     single = assign_identity(rows, "id", ["k"], start=100)
-    spread = assign_identity(rows, "id", ["k"], start=100, single_task_limit=0)
+    spread = assign_identity(rows, "id", ["k"], start=100)
     a = sorted(tuple(r) for r in single.collect())
     b = sorted(tuple(r) for r in spread.collect())
     assert a == b
