@@ -43,6 +43,7 @@ def operational(argv: list[str]) -> int:
     parser.add_argument("--report")
     parser.add_argument("--out", required=True)
     parser.add_argument("--run-ts")
+    parser.add_argument("--touch", choices=["always", "changed"], default="always", help="which matched rows a load stamps")
     args = parser.parse_args(argv[1:])
     spark = configure(SparkSession.builder.appName(f"craftdw-{argv[0]}")).getOrCreate()
     if argv[0] == "create-tables":
@@ -50,7 +51,7 @@ def operational(argv: list[str]) -> int:
         return 0
     if not (args.feeds and args.star and args.run_ts):
         parser.error("nightly needs --feeds, --star and --run-ts")
-    nightly(spark, args.feeds, args.star, args.out, args.run_ts, args.report)
+    nightly(spark, args.feeds, args.star, args.out, args.run_ts, args.report, args.touch)
     return 0
 
 

@@ -49,10 +49,14 @@ def nightly(
     out_dir: str,
     run_ts: dt.datetime | str,
     report_dir: str | None = None,
+    touch: str = "always",
 ) -> NightlyResult:
-    """Load the batch into the star, then refresh the report from its logged mark."""
+    """Load the batch into the star, then refresh the report from its logged mark.
+
+    ``touch="changed"`` recomputes only customers whose rows the batch really changed.
+    """
     loaded = wh.load_warehouse(
-        read_star(spark, star_dir), read_feeds(spark, feeds_dir), run_ts, f"{out_dir}/star"
+        read_star(spark, star_dir), read_feeds(spark, feeds_dir), run_ts, f"{out_dir}/star", touch=touch
     )
     if report_dir:
         report = inc.read_report(spark, table_path(report_dir, "report"))

@@ -150,7 +150,7 @@ def load_stats(facts: DataFrame, quarantined: DataFrame) -> DataFrame:
 
 
 def load_fact(
-    fact: DataFrame, facts: DataFrame, run_ts: dt.datetime | str
+    fact: DataFrame, facts: DataFrame, run_ts: dt.datetime | str, touch: str = "always"
 ) -> MergeResult:
     """Upsert staged fact rows; batch versions collapse to the greatest (completion, status)."""
     return merge_upsert(
@@ -160,6 +160,7 @@ def load_fact(
         key=F_ORDER.key,
         update_cols=F_ORDER.updated,
         run_ts=run_ts,
+        touch=touch,
     )
 
 
@@ -231,22 +232,24 @@ def load_warehouse(
     run_ts: dt.datetime | str,
     folder: str,
     stop_after_dimensions: bool = False,
+    touch: str = "always",
 ) -> LoadResult:
     """Load one batch into the star and write every table version into ``folder``.
 
     ``stop_after_dimensions`` ends the run once the dimensions are written, as
     an interrupted load would; running the load again on the written
-    dimensions and the previous fact completes it.
+    dimensions and the previous fact completes it.  With ``touch="changed"`` only
+    rows that the batch really changes get its stamp, so a refresh has less to redo.
     """
     staged_all = stage_canonical(feeds, folder)
     staged, quarantined = split_null_keys(staged_all)
     quarantined = write_table(quarantined, folder, "quarantined_orders")
-    dims, _ = load_dimensions(star, staged_all, run_ts, folder)
+    dims, _ = load_dimensions(star, staged_all, run_ts, folder, touch)
     if stop_after_dimensions:
         return LoadResult(dims, staged_all, quarantined, None, None, folder)
-    facts = staged_facts(staged, dims)
+    facts = write_table(staged_facts(staged, dims), folder, "staged_facts")  # read three times
     stats = write_table(load_stats(facts, quarantined), folder, "load_stats")
-    result = load_fact(star.f_order, facts, run_ts)
+    result = load_fact(star.f_order, facts, run_ts, touch)
     fact = write_table(result.table, folder, F_ORDER)
     result.release()
     touched = fact.filter(F.col("load_dttm") == stamp(run_ts))

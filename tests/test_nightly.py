@@ -22,3 +22,7 @@ def test_two_nights_equal_full_rebuild(spark, sf_small):
     after = {(r.customer_id, r.report_period): r.id for r in second.report.collect()}
     assert all(after[k] == v for k, v in before.items())
     assert second.log.count() == 2
+    # the same batch again changes nothing, so a selective load leaves the refresh nothing to do
+    third = nightly(spark, sf_small, f"{root}/n2/star", f"{root}/n3", "2024-01-04 10:00:00", f"{root}/n2/report", "changed")
+    assert third.log.count() == 2 and third.star.f_order.where("load_dttm >= '2024-01-04'").count() == 0
+    assert sorted(third.report.collect(), key=repr) == sorted(second.report.collect(), key=repr)
