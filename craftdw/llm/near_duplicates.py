@@ -222,15 +222,16 @@ def _pairs(found: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
 
 
 def near_duplicates(
-    docs: DataFrame, words: int = 5, percent: int = 80, tables: int = 12, hashes: int = 3, block: int = 1 << 20
+    docs: DataFrame, words: int = 5, percent: int = 80, tables: int = 17, hashes: int = 4, block: int = 1 << 20
 ) -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` per cent similar (80 or more).
 
     ``docs`` needs doc_id and text; other columns are ignored.  Returns one row per
     document: doc_id, n_shingles (distinct shingles), component_id (the smallest
     doc_id that links reach, itself included) and kept (doc_id = component_id).
-    At 80% similarity the default tables miss a pair with a chance under 1 in 2,500,
-    and the chance falls quickly above.
+    At 80% similarity the default tables miss a pair with a chance under 1 in 3,500,
+    and the chance falls quickly above.  A pair of 2% similarity becomes a candidate
+    once in 10**11 times, so unrelated texts do not grow into one cluster in large corpora.
 
     NULL, empty and blank texts have no shingles and link with nothing.  Rows that
     repeat a doc_id are one document for kept.  A row without doc_id takes part in
