@@ -350,7 +350,7 @@ def feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension keys arriving with more than one attribute version."""
-    return au.dimension_version_conflicts(_canonical(spark, data_dir))
+    return au.dimension_version_conflicts(stage_orders(spark, data_dir))
 
 
 def fact_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,7 +366,7 @@ def near_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_change_audit(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
     """Attributes of existing dimension rows the batch load changes, old and new."""
     given = read_star(spark, data_dir)
-    dims, _ = wh.load_dimensions(given, _canonical(spark, data_dir), run_ts, work_dir(spark, "audit"))
+    dims, _ = wh.load_dimensions(given, stage_orders(spark, data_dir), run_ts, work_dir(spark, "audit"))
     return au.dimension_change_audit(given.tables(), dims.tables())
 
 
@@ -381,14 +381,15 @@ def repriced_products(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RU
     return au.repriced_products(merge_dim_product(spark, data_dir, run_ts))
 
 
-def status_regressions(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
-    """Existing orders whose batch status moves backwards in the life cycle."""
+def status_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Existing orders whose batch status moves backwards in the life cycle.
+
+    An order that the fact already holds has its ids in the dimensions as given, so
+    nothing needs to be merged first.
+    """
     given = read_star(spark, data_dir)
-    folder = work_dir(spark, "status_regressions")
-    canonical = _canonical(spark, data_dir)
-    staged, _ = wh.split_null_keys(canonical)
-    dims, _ = wh.load_dimensions(given, canonical, run_ts, folder)
-    return au.status_regressions(wh.staged_facts(staged, dims), given.f_order)
+    staged, _ = wh.split_null_keys(_canonical(spark, data_dir))
+    return au.status_regressions(wh.staged_facts(staged, given), given.f_order)
 
 
 def export_fact_by_month(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
@@ -619,7 +620,7 @@ def distinct_dimension_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     e-mail, address and birthday; products fill name, description, price and
     type; columns that do not apply are NULL.
     """
-    canonical = _canonical(spark, data_dir)
+    canonical = stage_orders(spark, data_dir)
     layout = {
         "name": "string", "email": "string", "description": "string",
         "price": "decimal(15,2)", "address": "string", "birthday": "date", "type": "string",
