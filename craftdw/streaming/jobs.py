@@ -149,6 +149,7 @@ def stream_customer_report(
         session = batch.sparkSession
         previous = commits.latest(session, before=batch_id)
         current = read_report(session, table_path(previous, "report")) if previous else empty_report(session)
+        batch = batch.persist()  # each action would run the stateful query again
         merged = merge_upsert(
             current,
             batch,
@@ -161,6 +162,7 @@ def stream_customer_report(
         out = commits.new_folder(batch_id)
         write_report(merged.table, table_path(out, "report"))
         merged.release()
+        batch.unpersist()
         commits.commit(session, batch_id, out)
 
     q = (
