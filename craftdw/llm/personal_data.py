@@ -62,6 +62,24 @@ class Kind:
 _LOCAL = r"A-Za-z0-9._%+-"
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 
+
+def _local_phone() -> str:
+    """Three to five groups of 2 to 5 digits, 7 to 12 digits in all.
+
+    The digits are counted in the pattern, so that a house number or a second number
+    behind a blank is left out instead of making the match too long.  Dates do not count.
+    """
+    group = "(?=[0-9]{2,5}(?![0-9]))"
+    pairs = r"[0-9]{2}\)?[ /-][0-9]{2}(?:[ -][0-9]{2}){3}(?![0-9]|[.-][0-9])"
+    by_area_code = [
+        rf"[0-9]{{{n}}}\)?[ /-]{group}[0-9](?:(?:[ -]{group})?[0-9]){{{6 - n},{11 - n}}}"
+        for n in range(2, 6)
+    ]
+    three = r"(?<=[0-9]{2}[ /-][0-9]{2,5}[ -][0-9]{2,5}|[0-9]{2}\)[ /-][0-9]{2,5}[ -][0-9]{2,5})"
+    date = "(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9][/-][01][0-9]-(?:19|20)[0-9]{2})(?![0-9])"
+    start = rf"(?=[(0-9])(?<![0-9+.-])(?!{date})\(?(?=[0-9]{{2,5}}\)?[ /-][0-9]{{2}})"
+    return rf"{start}(?:{'|'.join([pairs, *by_area_code])})(?![0-9]|[.-][0-9]){three}"
+
 #: Kinds whose confirmed matches always count.
 CERTAIN = (
     Kind(
@@ -108,8 +126,8 @@ SCORED = (
     ),
     Kind(
         "local_phone",
-        r"(?<![0-9+.-])\(?[0-9]{2,5}\)?[ /-](?:[0-9]{2,5}[ -]){1,3}+[0-9]{2,5}(?![0-9.-])",
-        lambda v: F.length(digits(v)).between(7, 12),
+        _local_phone(),
+        lambda v: F.lit(True),
         0.2,
         r"phone|\bcall\b|\btel|mobile|\bfax|anruf|llam|appele",
     ),

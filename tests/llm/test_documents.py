@@ -116,6 +116,26 @@ def test_checksums_and_context_add_spans_and_redaction_keeps_columns(spark):
     assert got == {0: "IBAN [IBAN] ok", 1: made[1], 2: "call [LOCAL_PHONE]", 3: made[3], 4: "[EMAIL],[IP]", 5: None}
 
 
+def found(spark, made):
+    """For each text the parts that count as personal data."""
+    spans = find_personal_data(spark.createDataFrame(rows(made), SCHEMA)).collect()
+    return [[made[r.doc_id][s.start : s.end] for s in r.spans] for r in sorted(spans, key=lambda r: r.doc_id)]
+
+
+def test_local_phone_numbers_end_before_words_stops_and_other_numbers(spark):
+    # invented numbers
+    made = {
+        "call 555-123-4567 today": ["555-123-4567"],
+        "call (030) 555 1234 today": ["(030) 555 1234"],
+        "call (030) 555 1234.": ["(030) 555 1234"],
+        "call (555) 123-4567 1234 Main St": ["(555) 123-4567"],
+        "call 01 23 45 67 89 12 or call 06 12 34 56 78": ["01 23 45 67 89", "06 12 34 56 78"],
+        "call 12345 123 or 555-123-4567-8901 or 555-123-4567.5": [],
+        "call on 2024-05-12 at noon or 12-05-2024 at one": [],
+    }
+    assert found(spark, list(made)) == list(made.values())
+
+
 def test_quality_counts_and_adaptive_fences(spark, texts):
     symbols = [" ".join(f"t{i}# |" for i in range(n)) for n in range(20, 40)]
     made = texts + ["a b c d e f\n" * 3 + "z y"] + symbols[:1] + symbols
