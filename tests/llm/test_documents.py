@@ -136,6 +136,17 @@ def test_local_phone_numbers_end_before_words_stops_and_other_numbers(spark):
     assert found(spark, list(made)) == list(made.values())
 
 
+def test_account_numbers_end_before_capitalised_words_and_digits(spark):
+    # the usual documentation examples of account numbers
+    made = {
+        "IBAN DE89370400440532013000 Bitte": ["DE89370400440532013000"],
+        "DE89 3704 0044 0532 0130 00 BIC X": ["DE89 3704 0044 0532 0130 00"],
+        "GB82 WEST 1234 5698 7654 32 AND NO93 8601 1117 947 A": ["GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"],
+        "DE88 3704 0044 0532 0130 00 BIC X": [],
+    }
+    assert found(spark, list(made)) == list(made.values())
+
+
 def test_quality_counts_and_adaptive_fences(spark, texts):
     symbols = [" ".join(f"t{i}# |" for i in range(n)) for n in range(20, 40)]
     made = texts + ["a b c d e f\n" * 3 + "z y"] + symbols[:1] + symbols
