@@ -77,11 +77,20 @@ SPELLINGS = {
     "https": "http",
 }
 
+_YEAR = r"(?:(?:19|20)[0-9]{2}|[<\[{](?:yyyy|year))"
+#: Words of licence texts that follow "copyright", where an owner's name follows it in a notice.
+_NO_OWNER = r"(?!(?:notices?|holders?|owners?|laws?|acts?|licen[sc]es?|disclaimers?|statements?|interests?|and|or|in|on)\b)"
+#: A line that names a year or an owner, unlike lines of a licence that go on with "copyright notice" or an item (c).
+_COPYRIGHT_LINE = (
+    r"(?m)^[^\p{Alnum}\n]*?(?i:©|all rights reserved|"
+    rf"\(c\)[^\n]{{0,80}}?{_YEAR}|copyright\b[ :,]*(?:\(c\)|©|{_YEAR}|{_NO_OWNER}[^\n]{{0,80}}?{_YEAR})|"
+    rf"(?-i:Copyright (?:by )?(?i:{_NO_OWNER})\p{{Lu}}))[^\n]*+$"
+)
+
 
 def canonical(text: Column) -> Column:
     """Canonical form of a text: one blank between words, line breaks kept, no copyright lines."""
-    text = F.lower(F.coalesce(text.cast("string"), F.lit("")))
-    text = F.regexp_replace(text, r"(?m)^[^\p{Alnum}\n]*+(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*+$", "")
+    text = F.lower(F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), _COPYRIGHT_LINE, ""))
     text = F.regexp_replace(text, r"[^\p{IsAlphabetic}\p{IsDigit}\n]++", " ")
     for spelling, same in SPELLINGS.items():
         text = F.replace(text, F.lit(spelling), F.lit(same))

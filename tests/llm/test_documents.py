@@ -201,6 +201,16 @@ def test_licences_survive_case_punctuation_spelling_and_copyright_lines(spark):
     assert got == {(0, "MIT"): True, (1, "MIT"): False}
 
 
+def test_only_copyright_notices_are_left_out_of_licences(spark):
+    mit, isc = KNOWN_LICENSES["MIT"][0], KNOWN_LICENSES["ISC"][0]
+    wrapped = isc.replace("\n", " ").replace("above copyright", "above\ncopyright")
+    # invented owners
+    notices = ["(c) 2020 Someone", "© Someone", "Copyright Someone and others", "* COPYRIGHT SOMEONE, 2020", "Copyright (C) <year> <owner>"]
+    made = [wrapped, *(f"{n}\n{mit}" for n in notices), f"(c) You must keep this\n{mit}"]
+    got = {(r.doc_id, r.license) for r in scan_licenses(spark.createDataFrame(rows(made), SCHEMA)).where("whole_text").collect()}
+    assert got == {(0, "ISC")} | {(i, "MIT") for i in range(1, 6)}
+
+
 def test_shards_hold_every_row_once_in_gapless_slots(spark, docs, texts):
     def shards(df, n=7):
         return shuffle_into_shards(df, work_dir(spark, "shard-test"), n, bucket_bytes=2000)
