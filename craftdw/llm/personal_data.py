@@ -167,9 +167,12 @@ SCORED = (
 def _matches(text: Column, rank: int, kind: Kind, certain: bool) -> Column:
     """Confirmed spans of one kind, leftmost and non-overlapping, as an array of structs."""
 
-    def place(found: Column, gaps: Column, ends: Column) -> Column:
+    def place(found: Column, gaps: Column, ends: Column, left: Column, right: Column) -> Column:
         def span(value: Column, i: Column) -> Column:
-            near = F.concat_ws(" ", F.right(gaps[i], F.lit(48)), F.left(gaps[i + 1], F.lit(24)))
+            # no pattern matches fewer than 4 characters, so 12 matches fill 48 characters and 6 fill 24
+            before = F.concat_ws("", *[F.get(left, i - k) for k in range(12, 0, -1)], F.substring(gaps[i], -48, 48))
+            after = F.concat_ws("", F.substring(gaps[i + 1], 1, 24), *[F.get(right, i + k) for k in range(1, 7)])
+            near = F.concat_ws(" ", F.substring(before, -48, 48), F.substring(after, 1, 24))
             bonus = F.when(F.lower(near).rlike(kind.context), 0.4).otherwise(0.0)
             return F.struct(
                 (ends[i] - F.length(value)).alias("start"),
@@ -182,13 +185,17 @@ def _matches(text: Column, rank: int, kind: Kind, certain: bool) -> Column:
 
         return F.transform(found, span)
 
+    def measure(found: Column, gaps: Column) -> Column:
+        """Ends of the matches, and the text around each that may be context of its neighbours."""
+        ends = running_totals(F.transform(found, lambda v, i: (F.length(gaps[i]) + F.length(v)).cast("long")))
+        left = F.transform(found, lambda v, i: F.substring(F.concat(F.substring(gaps[i], -48, 48), v), -48, 48))
+        right = F.transform(found, lambda v, i: F.substring(F.concat(v, F.substring(gaps[i + 1], 1, 24)), 1, 24))
+        return F.struct(ends.alias("ends"), left.alias("left"), right.alias("right"))
+
     def locate(found: Column) -> Column:
         return let(
             F.split(text, kind.pattern, -1),
-            lambda gaps: let(
-                running_totals(F.transform(found, lambda v, i: (F.length(gaps[i]) + F.length(v)).cast("long"))),
-                lambda ends: place(found, gaps, ends),
-            ),
+            lambda gaps: let(measure(found, gaps), lambda m: place(found, gaps, m["ends"], m["left"], m["right"])),
         )
 
     nothing = F.array().cast(

@@ -147,6 +147,16 @@ def test_account_numbers_end_before_capitalised_words_and_digits(spark):
     assert found(spark, list(made)) == list(made.values())
 
 
+def test_context_words_reach_past_neighbouring_numbers(spark):
+    # invented numbers
+    made = {
+        "tel (030) 555 1234, (030) 555 9876": ["(030) 555 1234", "(030) 555 9876"],
+        "01 23 45 67 89 06 12 34 56 78 call": ["01 23 45 67 89", "06 12 34 56 78"],
+        "call " + "x" * 30 + " 030 555 1234, 030 555 9876": ["030 555 1234"],
+    }
+    assert found(spark, list(made)) == list(made.values())
+
+
 def test_quality_counts_and_adaptive_fences(spark, texts):
     symbols = [" ".join(f"t{i}# |" for i in range(n)) for n in range(20, 40)]
     made = texts + ["a b c d e f\n" * 3 + "z y"] + symbols[:1] + symbols
