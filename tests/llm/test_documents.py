@@ -4,6 +4,7 @@ import random
 import re
 from collections import defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from craftdw.llm.toxicity import drop_toxic, score_toxicity, train
 from craftdw.session import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, bucket int"
+COMMON_LICENSES = Path("/usr/share/common-licenses")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -221,6 +223,15 @@ def test_only_copyright_notices_are_left_out_of_licences(spark):
     assert got == {(0, "ISC")} | {(i, "MIT") for i in range(1, 6)}
 
 
+@pytest.mark.skipif(not COMMON_LICENSES.is_dir(), reason="needs the licence texts that Debian installs")
+def test_full_texts_of_common_licences_are_found(spark):
+    files = {"Apache-2.0": "Apache-2.0", "BSD": "BSD-3-Clause", "GPL-2": "GPL-2.0", "GPL-3": "GPL-3.0", "LGPL-2.1": "LGPL-2.1", "MPL-2.0": "MPL-2.0"}
+    made = [(COMMON_LICENSES / name).read_text() for name in files]
+    made.append(made[0].split("   APPENDIX")[0])
+    got = {r.doc_id: r.license for r in scan_licenses(spark.createDataFrame(rows(made), SCHEMA)).where("whole_text").collect()}
+    assert got == dict(enumerate([*files.values(), "Apache-2.0"]))
+
+
 def test_shards_hold_every_row_once_in_gapless_slots(spark, docs, texts):
     def shards(df, n=7):
         return shuffle_into_shards(df, work_dir(spark, "shard-test"), n, bucket_bytes=2000)
