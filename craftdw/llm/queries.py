@@ -12,12 +12,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from craftdw.llm.filter_audit import audit_filters
+from craftdw.llm.fingerprints import similar_documents
 from craftdw.llm.licenses import scan_licenses
 from craftdw.llm.mixing import plan_mix
 from craftdw.llm.near_duplicates import near_duplicates
 from craftdw.llm.neighbours import nearest_neighbours
 from craftdw.llm.personal_data import CERTAIN, find_personal_data
 from craftdw.llm.quality import judge_quality
+from craftdw.llm.search import rank_documents
 from craftdw.llm.sharding import record_size, shuffle_into_shards
 from craftdw.llm.tokens import encode_texts
 from craftdw.llm.toxicity import Chain, score_toxicity, train
@@ -123,3 +126,18 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed."""
     return judge_urls(table(spark, folder, "pages"), HOST_RULES)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes at every step of every order, per language."""
+    return audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprints of all documents and their groups within two bits."""
+    return similar_documents(table(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match the words of each benchmark item best."""
+    return rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
