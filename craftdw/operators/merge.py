@@ -14,7 +14,6 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,11 +54,6 @@ class MergeResult:
 
     table: DataFrame
     touched: DataFrame
-    _cached: list[DataFrame]
-
-    def release(self) -> None:
-        for df in self._cached:
-            df.unpersist()
 
 
 def merge_upsert(
@@ -144,11 +138,7 @@ def merge_upsert(
     # never matches, so such rows are always new; they are kept apart from the
     # survivor grouping, which would treat NULLs as equal and collapse them.
     null_keyed = src.filter(~key_not_null(src, key)).distinct()
-    new = (
-        keyed.join(target.select(*key), key, "left_anti")
-        .unionByName(null_keyed)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    new = keyed.join(target.select(*key), key, "left_anti").unionByName(null_keyed)
     top = target.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
     numbered = assign_identity(new, id_col, key + update_cols, int(top))
     inserted = numbered.select(
@@ -164,7 +154,7 @@ def merge_upsert(
     everything = existing.unionByName(inserted)
     table = everything.select(*cols)
     touched = everything.filter(F.col("_action").isNotNull()).withColumnRenamed("_action", "action")
-    return MergeResult(table, touched, [new])
+    return MergeResult(table, touched)
 
 
 def update_from(

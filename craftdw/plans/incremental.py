@@ -178,11 +178,11 @@ def refresh(
     if delta.newest is None:
         delta.release()
         return RefreshResult(report, log, entry, None)
-    rows = report_metrics(delta.detail)
-    merged = upsert_report(report, rows, run_ts)
-    new_report = write_report(merged.table, table_path(folder, "report"))
-    merged.release()
+    metrics_path = table_path(folder, "recomputed_months")  # the merge reads them twice
+    report_metrics(delta.detail).write.mode("errorifexists").parquet(metrics_path)
     delta.release()
+    merged = upsert_report(report, spark.read.parquet(metrics_path), run_ts)
+    new_report = write_report(merged.table, table_path(folder, "report"))
     if stop_before_log:
         return RefreshResult(new_report, log, entry, delta.newest)
     next_id = last[1] + 1

@@ -98,7 +98,7 @@ def load_dimension(
     """
     return merge_upsert(
         dim,
-        dimension_rows(canonical, spec),
+        canonical.filter(key_not_null(canonical, spec.key)),
         id_col=spec.id_col,
         key=spec.key,
         update_cols=spec.updated,
@@ -216,7 +216,6 @@ def load_dimensions(
     def one(spec: TableSpec):
         result = load_dimension(star.tables()[spec.name], staged, spec, run_ts, touch)
         table = write_table(result.table, folder, spec)
-        result.release()
         return spec.name, table, result.touched
 
     with ThreadPoolExecutor(max_workers=len(DIMENSIONS)) as pool:
@@ -251,7 +250,6 @@ def load_warehouse(
     stats = write_table(load_stats(facts, quarantined), folder, "load_stats")
     result = load_fact(star.f_order, facts, run_ts, touch)
     fact = write_table(result.table, folder, F_ORDER)
-    result.release()
     touched = fact.filter(F.col("load_dttm") == stamp(run_ts))
     return LoadResult(dims.with_tables(f_order=fact), staged_all, quarantined, touched, stats, folder)
 

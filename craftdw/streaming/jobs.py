@@ -161,7 +161,6 @@ def stream_customer_report(
         )
         out = commits.new_folder(batch_id)
         write_report(merged.table, table_path(out, "report"))
-        merged.release()
         batch.unpersist()
         commits.commit(session, batch_id, out)
 
@@ -216,7 +215,6 @@ def stream_feed_ingest(
                 update_cols=spec.updated, run_ts=run_ts,
             )
             written[spec.name] = wh.write_table(result.table, out, spec)
-            result.release()
         dims = current.with_tables(**written)
         facts = wh.staged_facts(staged, dims)
         seen = _seen(session, previous, F_ORDER)
@@ -225,7 +223,6 @@ def stream_feed_ingest(
         touched = best.join(facts.select(*F_ORDER.key).distinct(), list(F_ORDER.key), "left_semi")
         result = wh.load_fact(current.f_order, touched, run_ts)
         wh.write_table(result.table, out, F_ORDER)
-        result.release()
         commits.commit(session, batch_id, out)
 
     def _seen(session, previous, spec):

@@ -32,7 +32,6 @@ def merge(spark, target, source, **kw):
         t, s, id_col="id", key=["name", "email"], update_cols=["address"], run_ts=RUN, **kw
     )
     out = sorted(tuple(r) for r in result.table.collect())
-    result.release()
     return out
 
 
