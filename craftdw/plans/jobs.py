@@ -16,10 +16,14 @@ from craftdw.operators.merge import insert_rows, key_not_null, update_from
 from craftdw.plans import analytics as an
 from craftdw.plans import as_written as aw
 from craftdw.plans import audits as au
+from craftdw.plans import changes as ch
+from craftdw.plans import history as hist
 from craftdw.plans import incremental as inc
+from craftdw.plans import payouts as pay
 from craftdw.plans import report as rpt
 from craftdw.plans import warehouse as wh
 from craftdw.operators.checks import table_diff
+from craftdw.plans.second_batch import load_two_batches
 from craftdw.schemas import (
     CANONICAL,
     D_CRAFTSMAN,
@@ -38,12 +42,13 @@ from craftdw.sources.feeds import (
     conform_wide,
     union_sources,
 )
-from craftdw.sources.tables import read_feeds, read_star, read_table, table_path
+from craftdw.sources.tables import read_feeds, read_next_feeds, read_star, read_table, table_path
 
 # The logical run time of the batch in the data folder.  Loads stamp the rows
 # they write with the run time they are given, so rerunning a job for a batch
 # reproduces its stamps; pass another run time for another batch.
 BATCH_RUN_TS = "2024-01-02 10:00:00"
+NEXT_RUN_TS = "2024-01-16 10:00:00"  # of the batch after it
 
 
 # --- the monthly customer report -------------------------------------------
@@ -100,11 +105,8 @@ def load_warehouse_restart(
 
 def _merge_dimension(spark, data_dir, spec, run_ts, touch="always") -> DataFrame:
     star = read_star(spark, data_dir)
-    canonical = union_sources(read_feeds(spark, data_dir))
-    result = wh.load_dimension(star.tables()[spec.name], canonical, spec, run_ts, touch)
-    written = wh.write_table(result.table, work_dir(spark, f"merge_{spec.name}"), spec)
-    result.release()
-    return written
+    result = wh.load_dimension(star.tables()[spec.name], stage_orders(spark, data_dir), spec, run_ts, touch)
+    return wh.write_table(result.table, work_dir(spark, f"merge_{spec.name}"), spec)
 
 
 def merge_dim_craftsman(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
@@ -138,7 +140,6 @@ def _fact_merge(spark, data_dir, run_ts):
     result = wh.load_fact(given.f_order, wh.staged_facts(staged, dims), run_ts)
     fact = wh.write_table(result.table, folder, F_ORDER)
     touched = wh.write_table(result.touched, folder, "touched_facts")
-    result.release()
     return given, dims.with_tables(f_order=fact), touched
 
 
@@ -579,6 +580,98 @@ def mart_as_written_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return aw.apply_refresh(stored, inserts, updates)
 
 
+# --- two batches in a row -------------------------------------------------------
+
+
+def _load_both(spark, data_dir, folder, stamps, touch="always"):
+    """The star as given, and the results of loading the current and the next batch."""
+    given = read_star(spark, data_dir)
+    return given, *load_two_batches(given, read_feeds(spark, data_dir), read_next_feeds(spark, data_dir), stamps, folder, touch)
+
+
+def load_warehouse_second_batch(
+    spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS, next_ts: str = NEXT_RUN_TS
+) -> DataFrame:
+    """Load the current and then the next batch; one row per fact row afterwards, with business attributes."""
+    _, _, second = _load_both(spark, data_dir, work_dir(spark, "second_batch"), (run_ts, next_ts))
+    return wh.fact_view(second.star)
+
+
+def customer_version_history(
+    spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS, next_ts: str = NEXT_RUN_TS
+) -> DataFrame:
+    """Every version of each customer's address and birthday over two loads, with its validity."""
+    folder = work_dir(spark, "customer_versions")
+    customers = read_star(spark, data_dir).d_customer
+    history = hist.start_history(customers, D_CUSTOMER)
+    for ts, feeds in ((run_ts, read_feeds(spark, data_dir)), (next_ts, read_next_feeds(spark, data_dir))):
+        step = f"{folder}/{ts[:10]}"
+        merged = wh.load_dimension(customers, wh.stage_canonical(feeds, step), D_CUSTOMER, ts, touch="changed")
+        customers = wh.write_table(merged.table, step, D_CUSTOMER)
+        history = wh.write_table(hist.advance_history(history, customers, D_CUSTOMER, ts), step, "customer_versions")
+    return history.select(
+        "customer_id", "customer_name", "customer_address", "customer_birthday", "customer_email", "valid_from", "valid_to"
+    )
+
+
+def order_address_at_creation(
+    spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS, next_ts: str = NEXT_RUN_TS
+) -> DataFrame:
+    """Every order with the address its customer had when ordering, and the latest one."""
+    folder = work_dir(spark, "order_address")
+    given, first, second = _load_both(spark, data_dir, folder, (run_ts, next_ts), touch="changed")
+    history = hist.start_history(given.d_customer, D_CUSTOMER)
+    for load, ts in ((first, run_ts), (second, next_ts)):
+        history = hist.advance_history(history, load.star.d_customer, D_CUSTOMER, ts)
+    history = wh.write_table(history, folder, "customer_versions")
+    orders = second.star.f_order.join(second.star.d_customer.drop("load_dttm"), "customer_id", "left")
+    placed = hist.value_at(orders, history, D_CUSTOMER, "order_created_date", "customer_address", "address")
+    return placed.select(
+        "order_id", "customer_name", "customer_email", "order_created_date",
+        F.col("address").alias("address_at_creation"), "current_address",
+    )
+
+
+def second_night_report_changes(
+    spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS, next_ts: str = NEXT_RUN_TS
+) -> DataFrame:
+    """Report rows that the refresh after a second load inserts or alters, with old and new figures.
+
+    The change feed is written whole, so it can be replayed on the report before it.
+    """
+    folder = work_dir(spark, "report_changes")
+    _, first, second = _load_both(spark, data_dir, folder, (run_ts, next_ts))
+    before = inc.refresh(first.star, inc.empty_report(spark), inc.empty_log(spark), f"{folder}/night1", run_ts)
+    after = inc.refresh(second.star, before.report, before.log, f"{folder}/night2", next_ts)
+    feed = table_path(folder, "report_changes")
+    ch.report_changes(before.report, after.report).write.parquet(feed)
+    changes = spark.read.parquet(feed)
+    named = F.filter("columns", lambda c: c != "popular_craftsman_id")
+    return changes.select(
+        "change", "new.customer_name", "new.customer_email", "new.report_period",
+        F.col("old.count_order").alias("old_count_order"), "new.count_order",
+        F.col("old.customer_money").alias("old_customer_money"), "new.customer_money",
+        F.when(F.col("change") == "update", F.array_join(named, ",")).alias("changed_columns"),
+    )
+
+
+def craftsman_payouts(
+    spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS, next_ts: str = NEXT_RUN_TS
+) -> DataFrame:
+    """What craftsmen are paid for newly finished orders after each of two loads; no order is paid twice.
+
+    Orders finished in the star as given count as paid.  Each run adds the orders it
+    pays to the ledger before the next one reads it.
+    """
+    folder = work_dir(spark, "payouts")
+    given, first, second = _load_both(spark, data_dir, folder, (run_ts, next_ts))
+    ledger = table_path(folder, "paid_orders")
+    pay.due_orders(first.star, pay.finished_orders(given), run_ts).write.parquet(ledger)
+    paid = pay.finished_orders(given).select("order_id").unionByName(spark.read.parquet(ledger).select("order_id"))
+    pay.due_orders(second.star, paid, next_ts).write.mode("append").parquet(ledger)
+    return pay.payouts(second.star, spark.read.parquet(ledger))
+
+
 # --- streaming ----------------------------------------------------------------
 
 

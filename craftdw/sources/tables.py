@@ -97,6 +97,25 @@ def read_feeds(spark: SparkSession, folder: str) -> Feeds:
     )
 
 
+def read_next_feeds(
+    spark: SparkSession,
+    folder: str,
+    delivered: tuple[str, ...] = ("craft_market_wide", "craft_products_orders", "external_customers"),
+) -> Feeds:
+    """Read the batch after the current one, stored as ``next_<table>``.
+
+    Only the ``delivered`` tables must exist; sources that sent nothing have empty feeds.
+    """
+    return Feeds(
+        **{
+            name: read_table(spark, table_path(folder, f"next_{name}"), schema, f"next_{name}")
+            if name in delivered
+            else spark.createDataFrame([], schema)
+            for name, schema in FEED_SCHEMAS.items()
+        }
+    )
+
+
 def read_star(spark: SparkSession, folder: str) -> Star:
     """Read the four star tables from a data folder."""
     return Star(

@@ -18,6 +18,9 @@ TABLES = [
     "craft_market_customers",
     "craft_products_orders",
     "external_customers",
+    "next_craft_market_wide",
+    "next_craft_products_orders",
+    "next_external_customers",
     "d_craftsman",
     "d_product",
     "d_customer",
