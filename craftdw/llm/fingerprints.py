@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from craftdw.llm.graph import components
+from craftdw.operators.graph import components
 
 SHINGLE = 3
 SEED = 42

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from craftdw.llm.graph import components
+from craftdw.operators.graph import components
 from craftdw.llm.words import hash_words, mix, slices
 
 _STEP = 1.3  # width of a size class; sets of similarity 0.8 or more are at most one class apart
