@@ -9,20 +9,19 @@ from pyspark.sql import types as T
 
 
 @F.pandas_udf(T.StringType())
-def _normal_name(names: pd.Series) -> pd.Series:
-    return (
-        names.str.normalize("NFC")
-        .str.lower()
-        .str.replace("ё", "е", regex=False)
-        .str.strip()
-        .str.replace(r"\s+", " ", regex=True)
-    )
+def _clean_name(names: pd.Series) -> pd.Series:
+    return names.str.normalize("NFC").str.lower().str.strip().str.replace(r"\s+", " ", regex=True)
 
 
-def normal_name(col: str | Column) -> Column:
-    """Unicode NFC, lower case, 'ё' as 'е', trimmed, inner white space runs as one space.
+def clean_name(col: str | Column) -> Column:
+    """Unicode NFC, lower case, trimmed, inner white space runs as one space.
 
-    Spark has no built-in Unicode normalisation, so this runs as an
-    Arrow-batched pandas UDF; callers apply it to distinct names only.
+    Spark has no built-in Unicode normalisation, so this runs as an Arrow-batched
+    pandas UDF.
     """
-    return _normal_name(F.col(col) if isinstance(col, str) else col)
+    return _clean_name(F.col(col) if isinstance(col, str) else col)
+
+
+def normal_name(col: str | Column) -> Column:
+    """A clean name with 'ё' written as 'е'."""
+    return F.replace(clean_name(col), F.lit("ё"), F.lit("е"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from craftdw.operators.identity import assign_identity, max_id
 from craftdw.operators.merge import insert_rows, key_not_null, update_from
+from craftdw.plans import activity as act
 from craftdw.plans import analytics as an
 from craftdw.plans import as_written as aw
 from craftdw.plans import audits as au
@@ -20,6 +21,7 @@ from craftdw.plans import changes as ch
 from craftdw.plans import history as hist
 from craftdw.plans import incremental as inc
 from craftdw.plans import payouts as pay
+from craftdw.plans import people as ppl
 from craftdw.plans import report as rpt
 from craftdw.plans import warehouse as wh
 from craftdw.operators.checks import table_diff
@@ -289,6 +291,23 @@ def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.approx_top_categories(_detail(spark, data_dir))
 
 
+def customer_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's unbroken runs of months with orders."""
+    return act.customer_active_runs(_detail(spark, data_dir))
+
+
+def customers_by_month_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of different customers in every range of months."""
+    return act.customers_by_month_range(_detail(spark, data_dir))
+
+
+def craftsman_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly customers and median completion days per craftsman, from written monthly summaries alone."""
+    path = table_path(work_dir(spark, "craftsman_months"), "craftsman_month_summary")
+    act.craftsman_month_summary(_detail(spark, data_dir)).write.parquet(path)
+    return act.craftsman_year_summary(spark.read.parquet(path))
+
+
 # --- audits of the feeds and of what a load changes --------------------------
 
 
@@ -364,6 +383,26 @@ def near_duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return au.near_duplicate_people(_canonical(spark, data_dir), read_star(spark, data_dir).d_customer)
 
 
+def merge_duplicate_customers(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
+    """Repair the loaded star: customers kept apart by spelling become one; orders and spend per person.
+
+    The repaired customers and orders are written, and which customer id became which.
+    """
+    folder = work_dir(spark, "merge_customers")
+    star = wh.load_warehouse(read_star(spark, data_dir), read_feeds(spark, data_dir), run_ts, f"{folder}/load").star
+    merged = ppl.merge_duplicate_customers(star)
+    wh.write_table(merged.id_map, folder, "customer_id_map")
+    repaired = star.with_tables(
+        d_customer=wh.write_table(merged.d_customer, folder, D_CUSTOMER), f_order=wh.write_table(merged.f_order, folder, F_ORDER)
+    )
+    return ppl.orders_per_person(merged.people, repaired)
+
+
+def probable_same_customers(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
+    """Customers who are probably one person although typing errors in their names keep them apart."""
+    return ppl.probable_same_customers(merge_dim_customer(spark, data_dir, run_ts))
+
+
 def dimension_change_audit(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:
     """Attributes of existing dimension rows the batch load changes, old and new."""
     given = read_star(spark, data_dir)
