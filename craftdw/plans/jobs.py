@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from craftdw.functions.columns import stamp
 from craftdw.operators.identity import assign_identity, max_id
 from craftdw.operators.merge import insert_rows, key_not_null, update_from
 from craftdw.plans import activity as act
@@ -724,6 +725,34 @@ def stream_dedup_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     return sj.stream_dedup_canonical(spark, data_dir, work_dir(spark, "stream_dedup"))
 
 
+def stream_paired_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source 2 conformed while its orders and its catalogue both still arrive as streams."""
+    return sj.stream_paired_feed(spark, data_dir, work_dir(spark, "stream_paired"))
+
+
+def stream_stuck_orders(
+    spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS, next_ts: str = NEXT_RUN_TS
+) -> DataFrame:
+    """An alert for each order that stays unfinished in one status for over a week, from order changes as a stream.
+
+    Published are the fact as given, then the rows that each of two loads wrote.
+    """
+    folder = work_dir(spark, "stuck_orders")
+    given, first, second = _load_both(spark, data_dir, folder, (run_ts, next_ts))
+    newest = F.lit(given.f_order.agg(F.max("load_dttm")).first()[0]).cast("timestamp_ntz")
+    publications = ((given.f_order, newest), (first.touched_facts, stamp(run_ts)), (second.touched_facts, stamp(next_ts)))
+    for rows, published_at in publications:
+        changes = rows.select("order_id", "order_status", "load_dttm", published_at.alias("published_at"))
+        changes.write.mode("append").parquet(table_path(folder, "order_changes"))
+    alerts = sj.stream_stuck_orders(spark, folder, f"{folder}/watch")
+    orders = second.star.f_order.select("order_id", "customer_id", "order_created_date")
+    customers = second.star.d_customer.select("customer_id", "customer_email")
+    return alerts.join(orders, "order_id").join(customers, "customer_id").select(
+        "order_id", "customer_email", "order_created_date", "order_status", "stuck_since",
+        (F.col("stuck_since") + F.expr("INTERVAL 7 DAYS")).alias("alert_at"),
+    )
+
+
 def stream_customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly customer report maintained over the fact read as a stream."""
     return sj.stream_customer_report(spark, data_dir, work_dir(spark, "stream_report"))

@@ -32,6 +32,7 @@ from craftdw.schemas import (
 from craftdw.sources.feeds import conform_external, conform_normalized, conform_paired, conform_wide
 from craftdw.sources.tables import Star, read_table, table_path
 from craftdw.streaming.commits import CommitLog
+from craftdw.streaming.watch import ALERTS, CHANGES, stuck_orders
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, schema, max_files: int | None = None):
@@ -93,8 +94,7 @@ def stream_dedup_canonical(
 
     Catalogue, craftsman and customer tables are static; the stream-static
     joins match the batch conformers, and ``dropDuplicates`` over the union
-    emits each distinct row once however far apart repeats arrive.  The file
-    sink's own log makes the output exactly-once across restarts.
+    emits each distinct row once however far apart repeats arrive.
     """
 
     def static(name):
@@ -111,18 +111,47 @@ def stream_dedup_canonical(
         ),
         conform_external(stream("craft_products_orders"), static("external_customers")),
     ]
-    out = f"{folder}/canonical"
+    rows = reduce(DataFrame.unionByName, parts).dropDuplicates()
+    return spark.read.schema(CANONICAL).parquet(_append_to_files(rows, folder, "canonical"))
+
+
+def _append_to_files(rows: DataFrame, folder: str, name: str) -> str:
+    """Consume a stream into Parquet files below ``folder``.
+
+    The file sink's own log makes the output exactly-once across restarts.
+    """
+    out = f"{folder}/{name}"
     q = (
-        reduce(DataFrame.unionByName, parts)
-        .dropDuplicates()
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
-    return spark.read.schema(CANONICAL).parquet(out)
+    return out
+
+
+def stream_paired_feed(
+    spark: SparkSession, data_dir: str, folder: str, max_files: int | None = None
+) -> DataFrame:
+    """Conform source 2 while its orders and its catalogue both still arrive.
+
+    Either side may come first and any time apart, so both stay in state, one entry per
+    distinct arrival; no watermark may drop them.  Each pair is emitted when its later
+    half arrives.
+    """
+    offers, orders = (
+        read_stream(spark, data_dir, name, FEED_SCHEMAS[name], max_files)
+        for name in ("craft_market_masters_products", "craft_market_orders_customers")
+    )
+    return spark.read.schema(CANONICAL).parquet(_append_to_files(conform_paired(offers, orders), folder, "canonical"))
+
+
+def stream_stuck_orders(spark: SparkSession, changes_dir: str, folder: str, max_files: int | None = None) -> DataFrame:
+    """Alerts (order_id, order_status, stuck_since) for the order changes stored as ``order_changes`` in ``changes_dir``."""
+    changes = read_stream(spark, changes_dir, "order_changes", CHANGES, max_files)
+    return spark.read.schema(ALERTS).parquet(_append_to_files(stuck_orders(changes), folder, "alerts"))
 
 
 def stream_customer_report(
