@@ -3,7 +3,8 @@
 Each text is measured; a mergeable quantile sketch (KLL) per language, source and
 measure then gives the fence beyond which a text is an outlier among its own kind.
 Texts join the fences of their group, so what counts as too many symbols in prose
-can be normal in a source of tables.
+can be normal in a source of tables.  No measure has a cutoff of its own: besides its
+group's spread, a text is only allowed the error of a measurement on so few words.
 """
 
 from __future__ import annotations
@@ -16,12 +17,12 @@ from craftdw.llm.expressions import let, without, words
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 
-#: Measure -> least distance between a group's upper quartile and its fence.
+#: Measure -> (what is counted, out of what).
 MEASURES = {
-    "symbol_share": 0.05,
-    "capital_share": 0.15,
-    "dup_line_share": 0.5,
-    "word_length": 5.0,
+    "symbol_share": ("n_symbols", "word_chars"),
+    "capital_share": ("n_capitals", "word_chars"),
+    "dup_line_share": ("n_dup_lines", "n_lines"),
+    "word_length": ("word_chars", "n_words"),
 }
 
 
@@ -84,43 +85,38 @@ def judge_quality(docs: DataFrame, reach: float = 3.0) -> DataFrame:
 
     ``docs`` needs doc_id, text, lang and source.  A text fails outright with fewer
     than 10 words, or when over a fifth of its words lie in repeated five-word
-    windows.  The others fail when a measure lies above its group's fence: the upper
-    quartile plus ``reach`` times the distance between the quartiles, or plus the
-    measure's least distance if that is more.
+    windows.  The others fail when a measure lies above its fence: the upper quartile of
+    its group, plus ``reach`` times the distance between the quartiles, plus twice the
+    standard error of the text's own measurement.  For a share of n things that error is
+    at most 0.5 / sqrt(n); for the mean length of n words it is taken as half the group's
+    upper quartile / sqrt(n).
 
     Returns one row per row of docs: doc_id, the counts, base_failed, outlier (the
     measures beyond their fence) and kept.  NULL languages and sources are groups of
     their own.
     """
+
     def share(n: str, of: str) -> Column:
         return F.coalesce(F.col(n) / F.nullif(F.col(of), F.lit(0)), F.lit(0.0))
 
-    measured = (
-        measure(docs)
-        .withColumns(
-            {
-                "symbol_share": share("n_symbols", "word_chars"),
-                "capital_share": share("n_capitals", "word_chars"),
-                "dup_line_share": share("n_dup_lines", "n_lines"),
-                "word_length": share("word_chars", "n_words"),
-            }
-        )
-        .checkpoint()
-    )
+    measured = measure(docs).withColumns({name: share(*of) for name, of in MEASURES.items()}).checkpoint()
     sketches = measured.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
 
-    def fence(name: str) -> Column:
+    def quartiles(name: str) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
-        return high + F.greatest(reach * (high - low), F.lit(MEASURES[name]))
+        return F.struct(high.alias("high"), (high + reach * (high - low)).alias("fence")).alias(f"{name}_group")
 
-    fences = sketches.select(
-        F.col("lang").alias("group_lang"), F.col("source").alias("group_source"), *[fence(m).alias(f"{m}_fence") for m in MEASURES]
-    )
+    def beyond(name: str) -> Column:
+        scale = F.col(f"{name}_group.high") if name == "word_length" else F.lit(1.0)
+        error = scale / F.sqrt(F.greatest(F.col(MEASURES[name][1]), F.lit(1)))
+        return F.col(name) > F.col(f"{name}_group.fence") + error
+
+    fences = sketches.select(F.col("lang").alias("group_lang"), F.col("source").alias("group_source"), *[quartiles(m) for m in MEASURES])
     joined = measured.join(
         fences, F.col("lang").eqNullSafe(F.col("group_lang")) & F.col("source").eqNullSafe(F.col("group_source"))
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    outlier = F.array_compact(F.array(*[F.when(F.col(m) > F.col(f"{m}_fence"), F.lit(m)) for m in MEASURES]))
+    outlier = F.array_compact(F.array(*[F.when(beyond(m), F.lit(m)) for m in MEASURES]))
     return joined.select(
         "doc_id",
         "n_words",
