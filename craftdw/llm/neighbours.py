@@ -8,9 +8,9 @@ all compared exactly.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -213,8 +213,9 @@ def _search(groups: DataFrame, k: int) -> DataFrame:
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall: float = 0.95) -> DataFrame:
     """The k nearest other rows of every query row by cosine, about ``recall`` of them the true ones.
 
-    ``vectors`` needs vec_id and embedding, all embeddings of one length; ``is_query``
-    picks the queries.  Returns query_id, rank (from 1), vec_id and score (the cosine in
+    ``vectors`` needs vec_id and embedding; ``is_query`` picks the queries.  Vectors of
+    different lengths have no cosine, so each length is searched on its own, one after
+    the other.  Returns query_id, rank (from 1), vec_id and score (the cosine in
     double precision), nearest first, ties to the smaller vec_id.  Rows without id and
     vectors that are NULL, zero or hold a NULL or non-finite component take no part.
 
@@ -223,11 +224,20 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     one task no more than others do.
     """
     usable = _usable(vectors, is_query)
+    lengths = [r[0] for r in usable.select(F.size("vector")).distinct().collect()]
+    found = [_of_one_length(usable.where(F.size("vector") == n), k, recall) for n in sorted(lengths)]
+    if not found:
+        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    nearest = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    ranked = reduce(DataFrame.unionByName, found).withColumn("rank", F.row_number().over(nearest))
+    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+
+
+def _of_one_length(usable: DataFrame, k: int, recall: float) -> DataFrame:
+    """The nearest rows of each query among the parts searched for it: (query_id, vec_id, score)."""
     sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").collect()
-    length = Counter(len(r["vector"]) for r in sample).most_common(1)[0][0] if sample else 0
-    usable = usable.where(F.size("vector") == length)
     rows = usable.count()
-    known = np.array([r["vector"] for r in sample if len(r["vector"]) == length]).reshape(-1, max(length, 1))
+    known = np.array([r["vector"] for r in sample])
     router = learn(known, max(1, rows // ROWS_PER_PART), recall, k)
 
     def per_part(counted: DataFrame) -> np.ndarray:
@@ -254,6 +264,4 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, recall:
     candidates = dealt(routed, False, parts, _CANDIDATES, asked, _QUERIES)
     queries = routed.where("asks").select("vec_id", "vector", F.explode("probes").alias("part"))
     queries = dealt(queries, True, asked, _QUERIES, parts, _CANDIDATES)
-    found = _search(candidates.unionByName(queries), k)
-    nearest = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return _search(candidates.unionByName(queries), k)
