@@ -28,14 +28,21 @@ def shuffle_into_shards(docs: DataFrame, folder: str, shards: int, seed: int = 1
     partitioned by shard.  Equal input and seed give equal shards whatever the
     partitioning, up to the order of rows that equal each other in doc_id and text.
 
-    A bucket takes about ``bucket_bytes`` of text, or a single longer text.  NULL ids
-    and texts are records like others.  With fewer rows than shards the last shards
+    A bucket takes about ``bucket_bytes`` of text, or a single longer text.  Repeated rows
+    are numbered, so that they spread over the buckets like others.  NULL ids and texts
+    are records like others.  With fewer rows than shards the last shards
     are empty.
     """
     key = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     rows, size = docs.agg(F.count(F.lit(1)), F.sum(record_size(F.col("text")))).first()
     buckets = max(1, -(-(size or 0) // bucket_bytes))
-    records = docs.select(F.pmod(key, F.lit(buckets)).alias("bucket"), key.alias("key"), F.struct("*").alias("doc"))
+    keyed = docs.select(key.alias("key"), F.struct("*").alias("doc"))
+    shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key").checkpoint()
+    repeats = keyed.join(shared, "key", "left_semi").groupBy("doc").agg(F.count(F.lit(1)).alias("rows"))
+    repeats = repeats.select(F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("copy"), "doc")
+    repeats = repeats.select(F.xxhash64(F.lit(seed), "doc", "copy").alias("key"), "doc")
+    records = keyed.join(shared, "key", "left_anti").unionByName(repeats)
+    records = records.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "doc")
 
     counts = records.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row per bucket
