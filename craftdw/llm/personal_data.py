@@ -232,17 +232,39 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", personal_spans(F.col("text")).alias("spans"))
 
 
-def _redact(text: Column, spans: Column) -> Column:
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(text, (done["at"] + 1).cast("int"), F.greatest(s["start"] - done["at"], F.lit(0)).cast("int"))
-        label = F.when(s["start"] >= done["at"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
-        return F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.concat(done["parts"], F.array(F.concat(gap, label))).alias("parts"),
+def _redact(text: Column, spans: Column, block: int = 64) -> Column:
+    """The text with a label for each span.
+
+    Spans are taken ``block`` at a time, each time from a piece of the text cut out once, so
+    that many spans in a long text do not each read it from its start.
+    """
+
+    def redact_piece(spans: Column, piece: Column, start: Column) -> Column:
+        def step(done: Column, s: Column) -> Column:
+            gap = F.substring(piece, (done["at"] - start + 1).cast("int"), F.greatest(s["start"] - done["at"], F.lit(0)).cast("int"))
+            label = F.when(s["start"] >= done["at"], F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise("")
+            return F.struct(
+                F.greatest(done["at"], s["end"]).alias("at"),
+                F.concat(done["parts"], F.array(F.concat(gap, label))).alias("parts"),
+            )
+
+        return F.aggregate(spans, F.struct(start.alias("at"), F.array().cast("array<string>").alias("parts")), step)
+
+    def extend(done: Column, first: Column) -> Column:
+        def cut(own: Column) -> Column:
+            length = F.greatest(F.array_max(F.transform(own, lambda s: s["end"])) - done["at"], F.lit(0))
+            return F.substring(text, (done["at"] + 1).cast("int"), length.cast("int"))
+
+        def redacted(own: Column) -> Column:
+            return let(cut(own), lambda piece: redact_piece(own, piece, done["at"]))
+
+        return let(
+            let(F.slice(spans, first, block), redacted),
+            lambda r: F.struct(r["at"].alias("at"), F.concat(done["parts"], F.array(F.array_join(r["parts"], ""))).alias("parts")),
         )
 
     empty = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    done = F.aggregate(spans, empty, step)
+    done = F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(spans), F.lit(1)), F.lit(block)), empty, extend)
     return let(
         done, lambda d: F.concat(F.array_join(d["parts"], ""), F.substring(text, (d["at"] + 1).cast("int"), F.length(text)))
     )
