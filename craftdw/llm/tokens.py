@@ -25,17 +25,27 @@ from craftdw.llm.words import slices
 
 SPACE = "▁"  # stands for a blank in pieces
 _UNIGRAM, _BPE = 1, 2
-_KNOWN_RUNS = 500_000  # segmented runs that a worker remembers
+_KNOWN_BYTES = 100 << 20  # that a worker spends on segmented runs it remembers
+_KNOWN_PAIRS = 1_000_000  # neighbouring pieces that a worker remembers as apart or not
 
 
 class _Known(dict):
-    """Encoded runs; a run that is missing is encoded when it is looked up."""
+    """Encoded runs; a run that is missing is encoded when it is looked up.
+
+    Long runs seldom come again and are not kept.  When the rest fill their room, all go.
+    """
 
     def __init__(self, encode: Callable[[str], bytes]):
-        self.encode = encode
+        self.encode, self.room = encode, _KNOWN_BYTES
 
     def __missing__(self, run: str) -> bytes:
-        found = self[run] = self.encode(run)
+        found = self.encode(run)
+        if len(run) <= 64:
+            self.room -= 250 + 4 * len(run) + len(found)  # two objects and their place in the dictionary
+            if self.room < 0:
+                self.clear()
+                self.room = _KNOWN_BYTES
+            self[run] = found
         return found
 
 
@@ -64,7 +74,8 @@ class Pieces:
         self.halves = {p: h for p in self.ids if len(h := self._merge(p, 2)) <= 2} if self.kind == _BPE else {}
         self.made = {p: self.ids[p] for p in self.halves} or self.ids
         self.known = _Known(self._encode)
-        self.apart: dict[str, dict[str, bool]] = defaultdict(dict)  # at most one entry per pair of pieces
+        self.apart: dict[str, dict[str, bool]] = defaultdict(dict)
+        self.pairs = 0  # entries in apart
 
         surface = [self._surface(p, kinds) for p in proto.pieces]
         self.lengths = np.array([len(s) for s in surface], np.int64)
@@ -133,6 +144,10 @@ class Pieces:
                 met = self.ids.get(x + y)
                 if met is not None:
                     known = self.scores[met] <= end_x if undo_x else self.scores[met] < end_y
+        self.pairs += 1
+        if self.pairs > _KNOWN_PAIRS:
+            self.apart.clear()
+            self.pairs = 1
         self.apart[left][right] = known
         return known
 
@@ -206,8 +221,6 @@ class Pieces:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers."""
-        if len(self.known) > _KNOWN_RUNS:
-            self.known.clear()
         return b"".join(map(self.known.__getitem__, self.runs.findall(self.processor.normalize(text))))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
