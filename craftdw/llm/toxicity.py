@@ -54,7 +54,24 @@ class Link:
         return np.clip(z, -8, 8)
 
 
-def _fit(feature: np.ndarray, row: np.ndarray, earlier: np.ndarray, label: np.ndarray, most: int = 256, penalty: float = 1.0) -> Link:
+_WORDS = 256  # that a link may use
+
+
+def _telling(rows: DataFrame, categories: int) -> np.ndarray:
+    """Features of rows (labels, features) that tell the labels of some category apart best, counted by Spark."""
+    positive = [F.sum(F.get("labels", F.lit(i))).alias(f"y{i}") for i in range(categories)]
+    total = rows.agg(F.count(F.lit(1)).alias("n"), *positive).first()
+    seen = rows.select("labels", F.explode("features").alias("feature")).groupBy("feature").agg(F.count(F.lit(1)).alias("n"), *positive)
+    seen = seen.where("n >= 5").checkpoint()
+    best: set[int] = set()
+    for i in range(categories):
+        expected = F.col("n") * (total[f"y{i}"] / total["n"])
+        surprise = F.abs(F.col(f"y{i}") - expected) / F.sqrt(expected + 1)
+        best |= {r[0] for r in seen.orderBy(surprise.desc(), "feature").limit(2 * _WORDS).select("feature").collect()}
+    return np.array(sorted(best), np.int64)
+
+
+def _fit(feature: np.ndarray, row: np.ndarray, earlier: np.ndarray, label: np.ndarray, most: int = _WORDS, penalty: float = 1.0) -> Link:
     """Fit a link on distinct (row, feature) pairs, using the words that tell the labels apart best."""
     n, positive = len(label), label.sum()
     seen = np.bincount(feature, minlength=1 << _BITS)
@@ -118,17 +135,24 @@ def train(docs: DataFrame, labels: DataFrame, categories: Sequence[str], most_ro
             feature, row = _buckets(batch.column("text"))
             pairs = np.unique(row << _BITS | feature)
             edges = np.searchsorted(pairs >> _BITS, np.arange(batch.num_rows + 1))
-            part = (pairs & (1 << _BITS) - 1).astype(np.int32)
-            features = [part[a:b].tobytes() for a, b in zip(edges[:-1], edges[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("labels"), pa.array(features, pa.binary())], ["labels", "features"])
+            features = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array((pairs & (1 << _BITS) - 1).astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column("labels"), features], ["labels", "features"])
 
     # the chosen ids are at most most_rows, so they are sent to the texts
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     rows = texts.join(F.broadcast(chosen), "doc_id").select("text", F.array(*categories).alias("labels"))
-    rows = rows.mapInArrow(run, "labels array<int>, features binary").orderBy(F.xxhash64("features"), "labels").limit(most_rows).collect()
-    if not rows:
+    chosen_rows = rows.mapInArrow(run, "labels array<int>, features array<int>").orderBy(F.xxhash64("features"), "labels").limit(most_rows).checkpoint()
+    if chosen_rows.isEmpty():
         return Chain(categories, [Link(np.zeros(0, np.int64), np.zeros(i + 1)) for i in range(len(categories))])
 
+    telling = _telling(chosen_rows, len(categories))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = [f[np.isin(f, telling)].tobytes() for f in batch.column("features").to_numpy(zero_copy_only=False)]
+            yield pa.RecordBatch.from_arrays([batch.column("labels"), pa.array(features, pa.binary())], ["labels", "features"])
+
+    rows = chosen_rows.mapInArrow(keep, "labels array<int>, features binary").collect()  # a few hundred features each at most
     features = [np.frombuffer(r["features"], np.int32) for r in rows]
     row = np.repeat(np.arange(len(rows), dtype=np.int32), [len(f) for f in features])
     feature = np.concatenate(features)
