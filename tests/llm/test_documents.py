@@ -1,8 +1,9 @@
 """Document operators against plain Python versions on small texts made up for these tests."""
 
+import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
 
@@ -178,6 +179,31 @@ def test_quality_counts_and_adaptive_fences(spark, texts):
         assert r.base_failed == (len(w) < 10 or 100 * len(repeated) > 20 * len(w))
     assert not got[tables - 1].kept and got[tables].kept  # the same text is odd among prose and usual among tables
 
+    def shares(t):
+        t = t or ""
+        w, lines = WORD.findall(t), [x for x in t.split("\n") if WORD.search(x)]
+        chars = sum(map(len, w))
+        counts = [
+            ("symbol_share", len(re.findall(r"[#*$%&|<>]", t)), chars),
+            ("capital_share", len(re.findall("[A-Z]", t)), chars),
+            ("dup_line_share", len(lines) - len(set(lines)), t.count("\n") + 1),
+            ("word_length", chars, len(w)),
+        ]
+        return {name: (n / of if of else 0.0, max(of, 1)) for name, n, of in counts}
+
+    groups = defaultdict(list)
+    for i, t in enumerate(made):
+        groups[i >= tables].append(shares(t))
+    for i, t in enumerate(made):
+        beyond = set()
+        for name, (value, of) in shares(t).items():
+            usual = sorted(x[name][0] for x in groups[i >= tables])
+            low, high = (usual[math.ceil(q * len(usual)) - 1] for q in (0.25, 0.75))
+            if value > high + 3 * (high - low) + (high if name == "word_length" else 1) / math.sqrt(of):
+                beyond.add(name)
+        assert set(got[i].outlier) == beyond
+        assert got[i].kept == (not got[i].base_failed and not beyond)
+
 
 def test_mix_meets_capped_targets_and_keeps_columns(spark):
     rng = random.Random(9)
@@ -273,3 +299,19 @@ def test_empty_tables_give_empty_results(spark, docs):
     chain = train(none, spark.createDataFrame([], "doc_id long, toxic int"), ["toxic"])
     results = [near_duplicates(none), find_personal_data(none), judge_quality(none), plan_mix(none), mix_sources(none), scan_licenses(none), score_toxicity(none, chain)]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_many_spans_are_redacted_in_place(spark):
+    """All data is made up for the test."""
+    parts = [f"é{i} 10.0.{i % 250}.7 or a{i}@example.org," for i in range(300)]
+    made = [(0, " ".join(parts)), (1, "10.0.0.1"), (2, "none"), (3, None)]
+    got = {r.doc_id: r.text for r in redact_personal_data(spark.createDataFrame(made, "doc_id long, text string")).collect()}
+    assert got == {0: " ".join(f"é{i} [IP] or [EMAIL]," for i in range(300)), 1: "[IP]", 2: "none", 3: None}
+
+
+def test_repeated_rows_spread_over_shuffle_buckets(spark):
+    copies = [(1, "the same " * 20, "x")] * 400 + [(2, "other", "y"), (2, "other", "z")]
+    docs = spark.createDataFrame(copies, "doc_id long, text string, source string")
+    got = shuffle_into_shards(docs, work_dir(spark, "shard-repeats"), 4, bucket_bytes=2000).collect()
+    assert sorted((r.doc.doc_id, r.doc.source) for r in got) == sorted((i, s) for i, _, s in copies)
+    assert sorted(Counter(r.shard for r in got).values()) == [100, 100, 101, 101]

@@ -95,3 +95,14 @@ def test_mined_rules_need_the_fewest_tokens(spark):
     rows = [(f"http://{h}.net/{p}/x{i}", "block" if h == "spam" else "allow") for i in range(40) for h in ("spam", "news") for p in ("a", "b")]
     rules = mine_rules(spark.createDataFrame(rows, "url string, label string"), support=0.1).collect()
     assert {(tuple(r["items"]), r.label) for r in rules} == {(("host:spam",), "block"), (("host:news",), "allow")}
+
+
+def test_vectors_of_every_length_are_searched(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, rng.normal(size=3 + (i % 5 == 0)).tolist()) for i in range(60)] + [(60, [1.0, 2.0])]
+    got = {}
+    for r in nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).collect():
+        got.setdefault(r.query_id, []).append((-r.score, r.vec_id))
+    for i, v in rows:
+        near = [(-np.dot(v, w) / np.linalg.norm(v) / np.linalg.norm(w), j) for j, w in rows if j != i and len(w) == len(v)]
+        assert [j for _, j in sorted(got.get(i, []))] == [j for _, j in sorted(near)[:5]]
