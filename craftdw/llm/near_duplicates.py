@@ -13,11 +13,15 @@ their full shingle sets.
 2. Only classes that share an entry of A with another class form table keys.
    Every class links to the smallest one under its key, and connected links form
    clusters of candidates.
-3. Each cluster is compared by set size: similar sets have similar sizes.  A group
-   over ``block`` shingles is dealt into blocks, and each pair of blocks is one
-   unit of work, so no task holds a whole group.  A task returns at most one link
-   per set that it joins to another, never all pairs.
-4. Connected links give the components.
+3. Every set is compared with the smallest one it shares a key with.  That connects
+   nearly all copies at the cost of sending each set once.
+4. Only clusters that are still in pieces are compared further.  Their largest piece
+   meets the rest, and the rest meets itself; sets of one piece are not compared.
+   Similar sets have similar sizes, so this goes by size class.  A class over ``block``
+   shingles is dealt into blocks, and each pair of blocks is one unit of work, so no
+   task holds a whole class.  A task returns at most one link per set that it joins to
+   another, never all pairs.
+5. Connected links give the components.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from craftdw.operators.graph import components
@@ -107,7 +111,7 @@ def _signatures(docs: DataFrame, words: int, tables: int, hashes: int) -> DataFr
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Clusters (vertex, component) of classes that share table keys."""
+    """Pairs (a, b) of classes that share a table key: each with the smallest under the key."""
     left = classes.select("digest", "b", F.posexplode("a").alias("i", "entry"))
     shared = left.groupBy("i", "entry").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     keyed = (
@@ -117,23 +121,26 @@ def _candidates(classes: DataFrame) -> DataFrame:
         .checkpoint()
     )
     first = keyed.groupBy("key").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a <> b")
-    return components(keyed.join(first.select("key", "a"), "key").select("a", F.col("digest").alias("b")))
+    pairs = keyed.join(first.select("key", "a"), "key").select("a", F.col("digest").alias("b"))
+    return pairs.where("a <> b").distinct().checkpoint()
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """The shingle sets of the wanted (doc_id, digest), once each."""
+    """(digest, shingles) of the wanted (doc_id, digest), once each, and of all rows without doc_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = shingle_sets(batch.column("text"), words)
-            keep = [s for s, d in zip(sets, batch.column("digest").to_pylist()) if len(s) and digest(s) == d]
+            keep = [s for s, d in zip(sets, batch.column("digest").to_pylist()) if len(s) and d in (None, digest(s))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([digest(s) for s in keep], pa.binary()), pa.array([s.tobytes() for s in keep], pa.binary())],
                 ["digest", "shingles"],
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.join(wanted, "doc_id").select("digest", "text").mapInArrow(run, "digest binary, shingles binary")
+    unnamed = texts.where("doc_id is null").select(F.lit(None).cast("binary").alias("digest"), "text")
+    chosen = texts.join(wanted, "doc_id").select("digest", "text").unionByName(unnamed)
+    return chosen.mapInArrow(run, "digest binary, shingles binary").dropDuplicates(["digest"])
 
 
 class _Forest:
@@ -150,13 +157,13 @@ class _Forest:
         return True
 
 
-def _compare(sets: list[np.ndarray], visits: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all sets of at least ``percent`` similarity; visitors are not compared together."""
+def _compare(sets: list[np.ndarray], sides: np.ndarray, percent: int) -> Iterator[tuple[int, int]]:
+    """Links that connect all sets of at least ``percent`` similarity; sets whose sides share a bit are not compared."""
     n = len(sets)
     sizes = np.array([len(s) for s in sets])
     if n == 2:
         both = len(np.intersect1d(sets[0], sets[1], assume_unique=True))
-        if 100 * both >= percent * (sizes.sum() - both) and not visits.all():
+        if 100 * both >= percent * (sizes.sum() - both) and not sides[0] & sides[1]:
             yield 0, 1
         return
     starts = np.concatenate(([0], np.cumsum(sizes)[:-1]))
@@ -167,7 +174,7 @@ def _compare(sets: list[np.ndarray], visits: np.ndarray, percent: int) -> Iterat
         later = later[
             (forest.label[later] != forest.label[x])
             & (100 * np.minimum(sizes[later], sizes[x]) >= percent * np.maximum(sizes[later], sizes[x]))
-            & ~(visits[later] & visits[x])
+            & (sides[later] & sides[x] == 0)
         ]
         if not len(later):
             continue
@@ -189,19 +196,19 @@ def _links(groups: DataFrame, percent: int) -> DataFrame:
             key, rows = None, []
             for batch in batches:
                 columns = [c.to_pylist() for c in batch.columns]
-                for unit, visit, name, shingles in zip(*columns):
+                for unit, side, name, shingles in zip(*columns):
                     if unit != key:
                         if len(rows) > 1:
                             yield rows
                         key, rows = unit, []
-                    rows.append((visit, name, np.frombuffer(shingles, np.uint64)))
+                    rows.append((side, name, np.frombuffer(shingles, np.uint64)))
             if len(rows) > 1:
                 yield rows
 
         found: list[tuple[bytes, bytes]] = []
         for rows in units():
-            visits, names, sets = zip(*rows)
-            found += [(names[x], names[y]) for x, y in _compare(list(sets), np.array(visits), percent)]
+            sides, names, sets = zip(*rows)
+            found += [(names[x], names[y]) for x, y in _compare(list(sets), np.array(sides), percent)]
             if len(found) > 10_000:
                 yield _pairs(found)
                 found = []
@@ -210,7 +217,7 @@ def _links(groups: DataFrame, percent: int) -> DataFrame:
     return (
         groups.repartition("unit")
         .sortWithinPartitions("unit")
-        .select("unit", "visit", "digest", "shingles")
+        .select("unit", "side", "digest", "shingles")
         .mapInArrow(run, "a binary, b binary")
     )
 
@@ -221,6 +228,66 @@ def _pairs(found: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
     )
 
 
+_VISITS, _MAIN, _REST = 1, 2, 4  # sides
+
+
+def _blocks(rows: DataFrame, key: list[str], name: str, block: int) -> DataFrame:
+    """How many blocks of about ``block`` shingles the rows of each key need.
+
+    A table of its own: joined to the rows it leaves the planner free to split a large key.
+    """
+    return rows.groupBy(*key).agg(F.ceil(F.sum("n") / block).alias(name)).checkpoint()
+
+
+def _own(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("digest"), F.col(blocks)).alias("own")
+
+
+def _each(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1)).alias("other")
+
+
+def _with_smallest(pairs: DataFrame, classes: DataFrame, block: int) -> DataFrame:
+    """Units of work that compare every set with the smallest one it shares a key with."""
+    nearest = pairs.groupBy(F.col("b").alias("digest")).agg(F.min("a").alias("a")).join(classes.select("digest", "n"), "digest").checkpoint()
+    blocks = _blocks(nearest, ["a"], "blocks", block)
+    sets = nearest.join(blocks, "a").select("a", "digest", _own("blocks"))
+    centres = blocks.select("a", F.col("a").alias("digest"), _each("blocks")).withColumnRenamed("other", "own")
+    dealt = sets.withColumn("side", F.lit(_VISITS)).unionByName(centres.withColumn("side", F.lit(0)))
+    return dealt.select(F.xxhash64("a", "own").alias("unit"), "side", "digest")
+
+
+def _between_pieces(pieces: DataFrame, block: int) -> DataFrame:
+    """Units of work that compare all sets of a cluster that lie in different pieces.
+
+    ``pieces`` has component, piece, digest and n (shingles).
+    """
+    weight = pieces.groupBy("component", "piece").agg(F.sum("n").alias("n"))
+    main = weight.groupBy("component").agg(F.count(F.lit(1)).alias("pieces"), F.max_by("piece", F.struct("n", "piece")).alias("main"))
+    main = main.where("pieces > 1").select("component", "main").checkpoint()
+    size = F.floor(F.log(F.col("n")) / math.log(_STEP))
+    classes = F.array(F.struct(size.alias("size"), F.lit(0).alias("side")), F.struct((size - 1).alias("size"), F.lit(_VISITS).alias("side")))
+    visits = pieces.join(main, "component").select("component", "digest", "n", (F.col("piece") == F.col("main")).alias("is_main"), F.explode(classes).alias("at"))
+    visits = visits.select("component", "digest", "n", "is_main", "at.*").checkpoint()
+    key = ["component", "size"]
+    most, rest = visits.where("is_main"), visits.where("not is_main")
+    most_blocks, rest_blocks = _blocks(most, key, "most_blocks", block), _blocks(rest, key, "rest_blocks", block)
+    both = most_blocks.join(rest_blocks, key).checkpoint()
+
+    def unit(kind: str, first: Column, second: Column) -> Column:
+        return F.xxhash64(F.lit(kind), *key, first, second).alias("unit")
+
+    own, other = F.col("own"), F.col("other")
+    among = rest.join(rest_blocks, key).select("*", _own("rest_blocks")).select("*", _each("rest_blocks"))
+    met = most.join(both, key).select("*", _own("most_blocks")).select("*", _each("rest_blocks"))
+    meeting = rest.join(both, key).select("*", _own("rest_blocks")).select("*", _each("most_blocks"))
+    return (
+        among.select(unit("rest", F.least(own, other), F.greatest(own, other)), "side", "digest")
+        .unionByName(met.select(unit("main", own, other), (F.col("side") + _MAIN).alias("side"), "digest"))
+        .unionByName(meeting.select(unit("main", other, own), (F.col("side") + _REST).alias("side"), "digest"))
+    )
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, tables: int = 17, hashes: int = 4, block: int = 1 << 20
 ) -> DataFrame:
@@ -246,38 +313,19 @@ def near_duplicates(
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("a").alias("a"), F.first("b").alias("b"))
         .checkpoint()
     )
-    clusters = _candidates(classes)
-
-    size = F.floor(F.log(F.col("n")) / math.log(_STEP))
-    members = (
-        clusters.join(classes.select("digest", "doc_id", "n"), F.col("vertex") == F.col("digest"))
-        .where("doc_id is not null")
-        .select("component", "digest", "doc_id", "n", size.alias("size"))
-        .checkpoint()
-    )
-    sets = _sets(docs, members.select("doc_id", "digest"), words)
-    visits = members.select(
-        "component", "digest", "n", F.explode(F.array(F.struct(F.col("size"), F.lit(False).alias("visit")), F.struct((F.col("size") - 1).alias("size"), F.lit(True).alias("visit")))).alias("at")
-    ).select("component", "digest", "n", "at.*")
-    weight = (
-        visits.groupBy("component", "size")
-        .agg(F.sum("n").alias("shingles"), F.count(F.lit(1)).alias("rows"), F.min("visit").alias("only_visits"))
-        .where("rows > 1 and not only_visits")
-        .select("component", "size", F.ceil(F.col("shingles") / block).alias("blocks"))
-    )
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = (
-        visits.join(weight, ["component", "size"])
-        .withColumn("own", F.pmod(F.xxhash64("digest"), F.col("blocks")))
-        .select("component", "size", "visit", "digest", "own", other.alias("other"))
-        .select(
-            F.xxhash64("component", "size", F.least("own", "other"), F.greatest("own", "other")).alias("unit"),
-            "visit",
-            "digest",
-        )
-    )
-    links = _links(dealt.join(sets.dropDuplicates(["digest"]), "digest"), percent)
-    joined = components(links)
+    pairs = _candidates(classes)
+    clusters = components(pairs)
+    members = clusters.join(classes.select("digest", "doc_id", "n"), F.col("vertex") == F.col("digest")).drop("vertex").checkpoint()
+
+    def compared(units: DataFrame) -> DataFrame:
+        wanted = members.join(units.select("digest").distinct(), "digest", "left_semi")
+        return _links(units.join(_sets(docs, wanted.select("doc_id", "digest"), words), "digest"), percent).checkpoint()
+
+    first = compared(_with_smallest(pairs, classes, block).checkpoint())
+    found = components(first).select(F.col("vertex").alias("digest"), F.col("component").alias("piece"))
+    pieces = members.join(found, "digest", "left").withColumn("piece", F.coalesce("piece", "digest"))
+    second = compared(_between_pieces(pieces, block).checkpoint())
+    joined = components(first.unionByName(second))
 
     grouped = classes.select("digest", "doc_id").join(joined, F.col("digest") == F.col("vertex"), "left")
     grouped = grouped.select("digest", "doc_id", F.coalesce("component", "digest").alias("component"))

@@ -67,6 +67,15 @@ def test_near_duplicates_equal_all_pairs(docs, texts, size, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_rows_without_id_link_their_near_copies(spark):
+    words = [f"w{i}" for i in range(60)]
+    made = [(None, " ".join(words)), (5, " ".join(words[1:])), (None, "alone here"), (7, " ".join(words[2:])), (None, " ".join(words))]
+    got = near_duplicates(spark.createDataFrame(made, "doc_id long, text string"), words=2).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [
+        (0, 0, True), (0, 5, False), (0, 5, False), (5, 5, True), (7, 5, False)
+    ]
+
+
 def test_a_chain_and_a_large_group_of_near_copies_stay_connected(spark):
     words = [f"w{i}" for i in range(140)]
     chain = [" ".join(words[i : i + 60]) for i in range(0, 60, 3)]
