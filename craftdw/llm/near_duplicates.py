@@ -229,7 +229,8 @@ def _pairs(found: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
 
 
 _VISITS, _MAIN, _REST = 1, 2, 4  # sides
-_STAR = 1 << 15  # shingles compared with a copy of one set
+_STAR = 1 << 15  # shingles compared with a copy of one set; a small set costs as much as _LEAST shingles
+_LEAST = 512
 
 
 def _blocks(rows: DataFrame, key: list[str], name: str, block: int) -> DataFrame:
@@ -250,7 +251,7 @@ def _each(blocks: str) -> Column:
 
 def _with_smallest(pairs: DataFrame, classes: DataFrame, block: int) -> DataFrame:
     """Units of work that compare every set with the smallest one it shares a key with."""
-    nearest = pairs.groupBy(F.col("b").alias("digest")).agg(F.min("a").alias("a")).join(classes.select("digest", "n"), "digest").checkpoint()
+    nearest = pairs.groupBy(F.col("b").alias("digest")).agg(F.min("a").alias("a")).join(classes.select("digest", F.greatest("n", F.lit(_LEAST)).alias("n")), "digest").checkpoint()
     blocks = _blocks(nearest, ["a"], "blocks", min(block, _STAR))
     sets = nearest.join(blocks, "a").select("a", "digest", _own("blocks"))
     centres = blocks.select("a", F.col("a").alias("digest"), _each("blocks")).withColumnRenamed("other", "own")
