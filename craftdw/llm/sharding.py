@@ -38,11 +38,12 @@ def shuffle_into_shards(docs: DataFrame, folder: str, shards: int, seed: int = 1
     buckets = max(1, -(-(size or 0) // bucket_bytes))
     keyed = docs.select(key.alias("key"), F.struct("*").alias("doc"))
     shared = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("key").checkpoint()
-    repeats = keyed.join(shared, "key", "left_semi").groupBy("doc").agg(F.count(F.lit(1)).alias("rows"))
-    repeats = repeats.select(F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("copy"), "doc")
-    repeats = repeats.select(F.xxhash64(F.lit(seed), "doc", "copy").alias("key"), "doc")
-    records = keyed.join(shared, "key", "left_anti").unionByName(repeats)
-    records = records.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "doc")
+    if not shared.isEmpty():  # the joins move all texts once more
+        repeats = keyed.join(shared, "key", "left_semi").groupBy("doc").agg(F.count(F.lit(1)).alias("rows"))
+        repeats = repeats.select(F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("copy"), "doc")
+        repeats = repeats.select(F.xxhash64(F.lit(seed), "doc", "copy").alias("key"), "doc")
+        keyed = keyed.join(shared, "key", "left_anti").unionByName(repeats)
+    records = keyed.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "doc")
 
     counts = records.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
     earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)  # one row per bucket
