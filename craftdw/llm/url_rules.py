@@ -8,6 +8,7 @@ match without trying them all.
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -54,42 +55,74 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(labelled: DataFrame, support: float = 0.005, confidence: float = 0.9) -> DataFrame:
-    """Rules (items, label, confidence, support) from labelled URLs (url, label).
-
-    A rule is dropped when another for the same label needs fewer tokens and is at
-    least as certain.  Without labelled URLs there are no rules.
+    """Rules (items, any_of, label, confidence, support) from labelled URLs (url, label).
+
+    Tokens found on exactly the same URLs count as one, so that they do not multiply the
+    token sets: ``items`` names the smallest of each such group and ``any_of`` lists its
+    tokens, each of which stands for the group.  A token that only ever comes with one
+    label is a rule by itself; adding tokens could not make it surer, so FP-growth mines
+    combinations of the other tokens only.  A rule is dropped when one with a token less
+    is at least as certain of the same label.  Without labelled URLs there are no rules.
     """
-    mark = F.concat(F.lit("label:"), "label")
-    baskets = labelled.where("label is not null").select(F.array_append(url_tokens(F.col("url")), mark).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
-    rules = (
+    urls = labelled.where("label is not null").select(
+        F.monotonically_increasing_id().alias("id"), "label", url_tokens(F.col("url")).alias("tokens")
+    )
+    urls = urls.checkpoint()  # fixes the ids
+    total = urls.count()
+    least = max(1, math.ceil(support * total))
+    uses = urls.select("id", "label", F.explode("tokens").alias("token"))
+    where_found = F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("where_found")
+    tokens = uses.groupBy("token").agg(
+        F.count(F.lit(1)).alias("n"), where_found, F.min("label").alias("label"), F.max("label").alias("last_label")
+    )
+    groups = (
+        tokens.where(F.col("n") >= least)
+        .groupBy("n", "where_found", "label", "last_label")
+        .agg(F.min("token").alias("item"), F.array_sort(F.collect_set("token")).alias("any_of"))
+        .checkpoint()
+    )
+    certain = groups.where("label = last_label").select(
+        F.array("item").alias("items"), "label", F.lit(1.0).alias("confidence"), (F.col("n") / total).alias("support")
+    )
+
+    open_ = groups.where("label <> last_label").select(F.col("item").alias("token"))
+    baskets = uses.join(open_, "token", "left_semi").groupBy("id", "label").agg(F.collect_set("token").alias("tokens"))
+    baskets = baskets.select(F.array_append("tokens", F.concat(F.lit("label:"), "label")).alias("items")).checkpoint()
+    n = max(1, baskets.count())
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / n), minConfidence=confidence).fit(baskets)
+    mined = (
         model.associationRules.where(F.col("consequent")[0].startswith("label:"))
         .select(
             F.array_sort("antecedent").alias("items"),
             F.substring(F.col("consequent")[0], 7, 2**31 - 1).alias("label"),
             "confidence",
-            "support",
+            (F.col("support") * n / max(1, total)).alias("support"),
         )
         .checkpoint()
     )
-    shorter = rules.select(
-        F.explode("items").alias("item"), F.col("items").alias("less"), F.col("label").alias("same"), F.col("confidence").alias("sure")
-    )
-    by_item = rules.select(F.explode("items").alias("item"), "items", "label", "confidence")
-    needless = by_item.join(shorter, "item").where(
-        "same = label and sure >= confidence and size(less) < size(items) and size(array_except(less, items)) = 0"
-    )
-    return rules.join(needless.select("items", "label"), ["items", "label"], "left_anti")
+    one_less = F.explode(F.transform("items", lambda x: F.array_remove("items", x))).alias("less")
+    shorter = mined.select(F.col("items").alias("less"), "label", F.col("confidence").alias("sure"))
+    needless = mined.select("items", "label", "confidence", one_less).join(shorter, ["less", "label"]).where("sure >= confidence")
+    rules = certain.unionByName(mined.join(needless, ["items", "label"], "left_anti"))
+
+    members = groups.select("item", "any_of")
+    named = rules.select("items", "label", F.explode("items").alias("item")).join(members, "item")
+    named = named.groupBy("items", "label").agg(F.collect_list("any_of").alias("any_of"))
+    return rules.join(named, ["items", "label"]).select("items", "any_of", "label", "confidence", "support")
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """(url, label) of every distinct url that a rule matches: the most certain rule decides, then the best supported."""
+    """(url, label) of every distinct url that a rule matches: the most certain rule decides, then the best supported.
+
+    A rule matches a URL that has a token of each of its groups.  The index leads from
+    the tokens of one group to the rule.
+    """
     tokens = urls.select("url").distinct().select("url", url_tokens(F.col("url")).alias("tokens"))
-    index = rules.select(F.array_max("items").alias("token"), "items", "label", "confidence", "support")
+    index = rules.select(F.explode(F.col("any_of")[0]).alias("token"), "any_of", "label", "confidence", "support")
     found = (
         tokens.select("url", "tokens", F.explode("tokens").alias("token"))
         .join(index, "token")
-        .where(F.size(F.array_except("items", "tokens")) == 0)
+        .where(F.forall("any_of", lambda group: F.arrays_overlap(group, F.col("tokens"))))
     )
     order = F.struct("confidence", "support", "label")
     return found.groupBy("url").agg(F.max_by("label", order).alias("label"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from craftdw.llm.neighbours import nearest_neighbours
 from craftdw.llm.queries import HOST_RULES
 from craftdw.llm.tokens import Pieces, decode_ids, encode_texts
-from craftdw.llm.url_rules import judge_urls, mine_rules
+from craftdw.llm.url_rules import judge_urls, match_rules, mine_rules
 
 
 @pytest.fixture(scope="module")
@@ -97,6 +97,22 @@ def test_mined_rules_need_the_fewest_tokens(spark):
     assert {(tuple(r["items"]), r.label) for r in rules} == {(("host:spam",), "block"), (("host:news",), "allow")}
 
 
+def test_tokens_shared_by_the_same_urls_do_not_multiply_rules(spark):
+    """Twenty query keys come together, on URLs of both labels, and decide only with the path beside them."""
+    keys = "&".join(f"k{i}=1" for i in range(20))
+    spam, news = f"http://h.net/a?{keys}", f"http://h.net/b?{keys}"
+    rows = [(spam, "block")] * 40 + [(news, "allow")] * 40 + [("http://h.net/a", "allow")] * 40
+    rules = mine_rules(spark.createDataFrame(rows, "url string, label string"), support=0.1)
+    found = {(tuple(r["items"]), r.label): (r.any_of, r.confidence, round(r.support, 6)) for r in rules.collect()}
+    assert found == {
+        (("path:b",), "allow"): ([["path:b"]], 1.0, 0.333333),
+        (("path:a", "query:k0"), "block"): (found[("path:a", "query:k0"), "block"][0], 1.0, 0.333333),
+    }
+    urls = {"http://h.net/a?k7=1": "block", "http://h.net/a?other=1": None, "http://x.org/b": "allow", spam: "block"}
+    got = {r.url: r.label for r in match_rules(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()}
+    assert got == {u: label for u, label in urls.items() if label}
+
+
 def test_vectors_of_every_length_are_searched(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=3 + (i % 5 == 0)).tolist()) for i in range(60)] + [(60, [1.0, 2.0])]
