@@ -18,6 +18,7 @@ from craftdw.plans import activity as act
 from craftdw.plans import analytics as an
 from craftdw.plans import as_written as aw
 from craftdw.plans import audits as au
+from craftdw.plans import baskets as bsk
 from craftdw.plans import changes as ch
 from craftdw.plans import history as hist
 from craftdw.plans import incremental as inc
@@ -292,6 +293,11 @@ def approx_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return an.approx_top_categories(_detail(spark, data_dir))
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the five others that most of its customers also ordered."""
+    return bsk.bought_together(bsk.customer_products(read_star(spark, data_dir)))
+
+
 def customer_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's unbroken runs of months with orders."""
     return act.customer_active_runs(_detail(spark, data_dir))
@@ -556,10 +562,13 @@ def customer_report_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_report(spark, data_dir).groupBy("report_period").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def replay_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report left by one refresh per load night, from an empty report."""
+def replay_daily_loads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The report left by one refresh per load night, from an empty report.
+
+    Name a ``folder`` on shared storage to go on from the last commit of a replay that was stopped.
+    """
     star = read_star(spark, data_dir)
-    return inc.replay_nightly_refreshes(star, work_dir(spark, "replay")).report
+    return inc.replay_nightly_refreshes(star, folder or work_dir(spark, "replay")).report
 
 
 def nightly_load_and_refresh(spark: SparkSession, data_dir: str, run_ts: str = BATCH_RUN_TS) -> DataFrame:

@@ -5,6 +5,7 @@ from collections import defaultdict
 import pytest
 
 from craftdw.plans import activity as act
+from craftdw.plans import baskets as bsk
 from craftdw.plans import jobs
 from craftdw.plans import people as ppl
 from craftdw.sources.tables import read_star
@@ -18,6 +19,7 @@ from tests.fixtures import T1, T2, D, golden_star
     [
         (jobs.merge_duplicate_customers, ppl.MERGE_DUPLICATE_CUSTOMERS_SQL),
         (jobs.customer_active_runs, act.CUSTOMER_ACTIVE_RUNS_SQL),
+        (jobs.products_bought_together, bsk.PRODUCTS_BOUGHT_TOGETHER_SQL),
         (jobs.customers_by_month_range, act.CUSTOMERS_BY_MONTH_RANGE_SQL),
     ],
 )
@@ -25,6 +27,25 @@ def test_job_equals_its_statement(spark, sf_small, job, sql):
     assert_same_rows(job(spark, sf_small), sf_small, sql)
 
 
+def test_large_baskets_are_paired_in_parts(spark, odd_dir):
+    """One made-up customer ordered every product; small parts give the same pairs as whole baskets."""
+    baskets = bsk.customer_products(read_star(spark, odd_dir))
+    assert_same_rows(bsk.bought_together(baskets, part=3), odd_dir, bsk.PRODUCTS_BOUGHT_TOGETHER_SQL)
+    rows = [(0, p) for p in range(60)] + [(c, p) for c in range(1, 9) for p in range(c, 60, 7)]
+    table = spark.createDataFrame(rows, "customer_id long, product_id long")
+    common = defaultdict(int)
+    for c in range(9):
+        own = [p for k, p in rows if k == c]
+        for p in own:
+            for q in own:
+                common[p, q] += 1
+    got = defaultdict(list)
+    for r in bsk.bought_together(table, part=7).orderBy("place").collect():
+        got[r.product_id].append((-r.common_customers, r.other_product_id))
+    assert got == {p: sorted((-common[p, q], q) for q in range(60) if q != p)[:5] for p in range(60)}
+    assert bsk.bought_together(table.limit(0)).isEmpty()
+
+
 def test_merged_customers_lose_no_order(spark):
     star = golden_star(spark)
     extra = [
