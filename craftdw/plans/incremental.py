@@ -29,11 +29,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from craftdw.functions.columns import stamp
-from craftdw.operators.identity import assign_identity
+from craftdw.operators.identity import assign_identity, max_id
 from craftdw.operators.merge import MergeResult, merge_upsert
 from craftdw.plans.report import order_detail, report_metrics, with_report_schema
 from craftdw.schemas import LOAD_LOG, REPORT, REPORT_KEY, REPORT_METRIC_COLS
 from craftdw.sources.tables import Star, read_table, table_path
+from craftdw.streaming.commits import CommitLog
 
 EMPTY_MARK = dt.datetime(1900, 1, 1)
 STAMPS = ["fact_load_dttm", "customer_load_dttm", "product_load_dttm", "craftsman_load_dttm"]
@@ -318,42 +319,77 @@ def rebuild_period(star: Star, report_path: str, period: str) -> DataFrame:
     return read_report(spark, report_path)
 
 
-def replay_nightly_refreshes(star: Star, folder: str) -> RefreshResult:
-    """The report and log that refreshing once per load night would leave, in one pass.
+def load_nights(star: Star) -> list[dt.datetime]:
+    """The newest visible stamp of every night with changes, oldest first: one value per calendar date."""
+    newest = order_detail(star).select(newest_stamp().alias("t"))
+    nights = newest.groupBy(F.to_date("t")).agg(F.max("t").alias("t"))
+    return sorted(r.t for r in nights.collect())
+
+
+def replay_nightly_refreshes(
+    star: Star, folder: str, nights_per_commit: int = 1825, max_commits: int | None = None
+) -> RefreshResult:
+    """The report and log that refreshing once per load night would leave.
 
     Nights are the calendar dates of the star's load stamps.  A refresh at the
     end of night N sees the order-detail rows whose newest stamp is on or
     before N, and its changed rows are exactly those whose newest stamp falls
-    on N (everything earlier is at or below the previous mark).  Therefore:
+    on N (everything earlier is at or below the previous mark).  So a stretch of
+    nights needs one pass, not one per night:
 
     - a customer-month appears on the first night one of its orders becomes
       visible, and keeps the id given then; ids are numbered in (night,
       customer, month) order, so each night's new rows lie above all earlier ones;
-    - its final values are those of the last night its customer was touched,
-      when all of the customer's orders were visible: the full rebuild;
+    - its values at the end of the stretch are those of the last night its
+      customer was touched;
     - each night with visible changes logs the newest stamp of that night.
 
-    Computing this as one job replaces thousands of sequential refreshes;
-    re-running it after a stop writes the same report and log.
+    After every ``nights_per_commit`` nights report and log are written and committed
+    in ``folder``.  A replay that was stopped goes on from its last commit when called
+    again with the same folder, and ends with the same report, ids and log as one that
+    was not.  Each stretch costs a pass over the customers it touches, so shorter ones
+    lose less to a stop but take longer in all.  ``max_commits`` ends this call early.
     """
     spark = star.f_order.sparkSession
-    detail = order_detail(star).withColumn("_newest", newest_stamp())
-    first_night = detail.groupBy(*REPORT_KEY).agg(F.to_date(F.min("_newest")).alias("_night"))
-    metrics = report_metrics(detail).join(first_night, REPORT_KEY)
-    report = with_report_schema(
-        assign_identity(metrics, "id", ["_night", *REPORT_KEY]).drop("_night")
-    )
-    report = write_report(report, table_path(folder, "report"))
-    nights = detail.groupBy(F.to_date("_newest").alias("_night")).agg(
-        F.max("_newest").alias("load_dttm")
-    )
-    log = assign_identity(nights, "id", ["_night"]).select("id", "load_dttm")
-    log_path = table_path(folder, "report_load_log")
-    log.write.mode("errorifexists").parquet(log_path)
-    log = read_table(spark, log_path, LOAD_LOG, "report_load_log")
+    commits = CommitLog(folder)
+
+    def committed() -> tuple[DataFrame, DataFrame]:
+        last = commits.latest(spark)
+        if last is None:
+            return empty_report(spark), empty_log(spark)
+        log = read_table(spark, table_path(last, "report_load_log"), LOAD_LOG, "report_load_log")
+        return read_report(spark, table_path(last, "report")), log
+
+    report, log = committed()
+    done, mark = log.count(), read_mark(log)
+    nights = [t for t in load_nights(star) if t > mark]
+    stretches = [nights[i : i + nights_per_commit] for i in range(0, len(nights), nights_per_commit)]
+    for stretch in stretches[:max_commits]:
+        out = commits.new_folder(done + len(stretch))
+        write_report(_report_after(star.as_of(stretch[-1]), report, mark), table_path(out, "report"))
+        entries = spark.createDataFrame(list(enumerate(stretch, done + 1)), LOAD_LOG)
+        log.unionByName(entries).coalesce(1).write.parquet(table_path(out, "report_load_log"))
+        done, mark = done + len(stretch), stretch[-1]
+        commits.commit(spark, done, out)
+        report, log = committed()
     return RefreshResult(report, log, log, None)
 
 
+def _report_after(star: Star, report: DataFrame, mark: dt.datetime) -> DataFrame:
+    """The report brought from the mark to the end of ``star``, new rows numbered by night, customer and month."""
+    delta = Delta(order_detail(star), None) if mark == EMPTY_MARK else extract_delta(star, mark)
+    first_night = F.to_date(F.min(newest_stamp())).alias("_night")
+    metrics = report_metrics(delta.detail).join(delta.detail.groupBy(*REPORT_KEY).agg(first_night), REPORT_KEY)
+    if mark == EMPTY_MARK:
+        return with_report_schema(assign_identity(metrics, "id", ["_night", *REPORT_KEY]).drop("_night"))
+    metrics = metrics.join(report.select("id", *REPORT_KEY), REPORT_KEY, "left").checkpoint()
+    delta.release()
+    new = assign_identity(metrics.where("id IS NULL"), "id", ["_night", *REPORT_KEY], max_id(report, "id"))
+    known = metrics.where("id IS NOT NULL")
+    rest = report.join(known.select(*REPORT_KEY), REPORT_KEY, "left_anti")
+    return with_report_schema(rest.unionByName(known.drop("_night")).unionByName(new.drop("_night")))
+
+
 def _mart_sql() -> dict[str, str]:
     from craftdw.plans.report import ORDER_DETAIL_SQL, REPORT_METRICS_SQL, detail_sql
     from craftdw.plans.warehouse import _load_ctes

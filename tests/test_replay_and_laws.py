@@ -63,6 +63,21 @@ def test_replay_equals_refresh_per_night(spark):
         map(tuple, replayed.report.select(*REPORT_METRIC_COLS).collect())
     )
 
+    # stopped after one night, resumed with two nights a commit, then called once more
+    parts = f"{folder}/parts"
+    assert inc.replay_nightly_refreshes(star, parts, nights_per_commit=1, max_commits=1).log.count() == 1
+    for _ in range(2):
+        resumed = inc.replay_nightly_refreshes(star, parts, nights_per_commit=2)
+        assert sorted(map(tuple, resumed.report.collect())) == sorted(map(tuple, replayed.report.collect()))
+        assert sorted(map(tuple, resumed.log.collect())) == sorted(map(tuple, replayed.log.collect()))
+
+
+def test_replay_of_a_star_without_orders(spark):
+    star = _restamped(spark)
+    star = star.with_tables(f_order=star.f_order.where("false"))
+    replayed = inc.replay_nightly_refreshes(star, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert replayed.report.isEmpty() and replayed.log.isEmpty()
+
 
 def _fact_rows(df, drop=("load_dttm",)):
     return sorted((tuple(r[c] for c in df.columns if c not in drop) for r in df.collect()), key=repr)
