@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from craftdw.functions.columns import PLATFORM_FEE, half_away_round, money_share, stamp, status_counts
 from craftdw.operators.identity import assign_identity, max_id
+from craftdw.operators.merge import update_from
 from craftdw.plans.report import CUSTOMER_ATTRS, median_days, with_report_schema
 from craftdw.schemas import REPORT_COLS
 
@@ -141,13 +142,7 @@ def apply_refresh(stored: DataFrame, inserts: DataFrame, updates: DataFrame) ->
         .withColumn("platform_money", F.round("customer_money", 0).cast("long"))
     )
     cols = [c for c in REPORT_COLS if c not in ("id", "customer_id")]
-    u = one.select("customer_id", *[F.col(c).alias(f"u_{c}") for c in cols], F.lit(True).alias("_u"))
-    j = stored.join(u, "customer_id", "left")
-    updated = j.select(
-        "id",
-        "customer_id",
-        *[F.when(F.col("_u").isNotNull(), F.col(f"u_{c}")).otherwise(F.col(c)).alias(c) for c in cols],
-    )
+    updated = update_from(stored, one, ["customer_id"], cols)
     new = assign_identity(
         inserts,
         "id",
