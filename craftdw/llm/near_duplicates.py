@@ -340,3 +340,22 @@ def near_duplicates(
         component.alias("component_id"),
         F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
+    """Keep one row of each group of near duplicates, the one with the smallest doc_id.
+
+    Takes the options of ``near_duplicates`` and returns all columns of docs.  Rows are
+    judged one by one, also where they share a doc_id or have none: of repeated rows one
+    stays, and a text of its own stays whatever becomes of others under its doc_id.  Rows
+    without words have no duplicates and all stay.
+    """
+    shared = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1 or doc_id is null")
+    if shared.isEmpty():
+        extra = near_duplicates(docs, **options).where("not kept").select("doc_id")
+        return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).checkpoint()
+    found = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"), **options)
+    groups = found.select(F.col("doc_id").alias("row"), "component_id").join(numbered.select("row", "doc.doc_id"), "row")
+    smallest = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row")
+    return numbered.join(groups.groupBy("component_id").agg(smallest), "row", "left_semi").select("doc.*")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from craftdw.llm.licenses import KNOWN_LICENSES, scan_licenses
 from craftdw.llm.mixing import mix_sources, plan_mix
-from craftdw.llm.near_duplicates import near_duplicates
+from craftdw.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from craftdw.llm.personal_data import find_personal_data, redact_personal_data
 from craftdw.llm.quality import judge_quality
 from craftdw.llm.sharding import shuffle_into_shards
@@ -76,6 +76,15 @@ def test_rows_without_id_link_their_near_copies(spark):
     ]
 
 
+def test_rows_that_share_an_id_are_dropped_one_by_one(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near = " ".join(words), " ".join(words[1:])
+    made = [(9, text, 1), (9, text, 1), (4, near, 2), (9, "a text of its own", 3), (None, near, 4), (None, "one more", 5), (4, None, 6), (4, None, 6)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, row int")
+    kept = [made[2], made[3], made[5], made[6], made[7]]
+    assert Counter(map(tuple, drop_near_duplicates(docs, words=2).collect())) == Counter(kept)
+
+
 def test_a_chain_and_a_large_group_of_near_copies_stay_connected(spark):
     words = [f"w{i}" for i in range(140)]
     chain = [" ".join(words[i : i + 60]) for i in range(0, 60, 3)]
