@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from craftdw.llm.mixing import mix_sources
-from craftdw.llm.near_duplicates import near_duplicates
+from craftdw.llm.near_duplicates import drop_near_duplicates
 from craftdw.llm.personal_data import redact_personal_data
 from craftdw.llm.queries import default_model, table, toxicity_chain
 from craftdw.llm.tokens import encode_texts
@@ -25,9 +25,8 @@ def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest doc_id of each group; rows that repeat a doc_id go or stay together."""
-    extra = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group, the one with the smallest doc_id."""
+    return drop_near_duplicates(docs)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
