@@ -83,19 +83,35 @@ ERRORS = 2
 
 
 def _part(name: Column, length: Column, i: int, shift: int = 0) -> Column:
-    """Part i of a name of ``length`` characters cut into ERRORS + 1, read ``shift`` characters further on."""
+    """Hash of part i of a name of ``length`` characters cut into ERRORS + 1, read ``shift`` characters further on."""
     edge = [F.floor(length * k / (ERRORS + 1)).cast("int") for k in (i, i + 1)]
-    return F.struct(length.alias("length"), F.lit(i).alias("part"), F.substring(name, edge[0] + shift + 1, edge[1] - edge[0]).alias("text"))
+    return F.xxhash64(length, F.lit(i), F.substring(name, edge[0] + shift + 1, edge[1] - edge[0]))
+
+
+def _shifts(shorter: int, i: int) -> range:
+    """How far part i may have moved in a name ``shorter`` characters longer.
+
+    Edits before a part move it and edits behind it make up for the rest of the difference
+    in length.  Of the parts that stayed as they were, one has at most i edits before it
+    and ERRORS - i behind it, so no other places need to be searched.
+    """
+    after = ERRORS - i
+    return range(max(-i, shorter - after), min(i, shorter + after) + 1)
 
 
 def _similar_names(named: DataFrame) -> DataFrame:
     """Pairs (a, b) of rows (vertex, shared, name) with equal ``shared`` and names at most ERRORS edits apart.
 
-    Two edits leave one of three parts of the shorter name as it was, and move it by two
-    characters at most.  Names are compared only where such a part agrees, so a shared
-    birthday does not pair all who have it.  Parts sought beyond either end of a name
-    only add candidates, which the edit distance then rejects.
+    Two edits leave one of three parts of the shorter name as it was.  Names are compared
+    only where such a part agrees, so a shared birthday does not pair all who have it.
+    Equal hashes of different parts and parts sought beyond either end of a name only add
+    candidates, which the edit distance then rejects.
+
+    A name has many parts, which the planner does not see in its estimates; the merge
+    hint keeps it from broadcasting them.
     """
+    several = named.groupBy("shared").agg(F.count(F.lit(1)).alias("names")).where("names > 1").hint("merge")
+    alike = named.join(several, "shared", "left_semi").checkpoint()
     length = F.length("name")
     kept = F.array(*[_part(F.col("name"), length, i) for i in range(ERRORS + 1)])
     sought = F.array(
@@ -103,12 +119,12 @@ def _similar_names(named: DataFrame) -> DataFrame:
             _part(F.col("name"), length - shorter, i, shift)
             for shorter in range(ERRORS + 1)
             for i in range(ERRORS + 1)
-            for shift in range(-ERRORS, ERRORS + 1)
+            for shift in _shifts(shorter, i)
         ]
     )
-    left = named.select("shared", F.col("vertex").alias("a"), F.col("name").alias("name_a"), F.explode(kept).alias("key"))
-    right = named.select("shared", F.col("vertex").alias("b"), F.col("name").alias("name_b"), F.explode(F.array_distinct(sought)).alias("key"))
-    met = left.join(right, ["shared", "key"]).where("a <> b")
+    left = alike.select("shared", F.col("vertex").alias("a"), F.col("name").alias("name_a"), F.explode(kept).alias("key"))
+    right = alike.select("shared", F.col("vertex").alias("b"), F.col("name").alias("name_b"), F.explode(F.array_distinct(sought)).alias("key"))
+    met = left.join(right.hint("merge"), ["shared", "key"]).where("a <> b")
     return met.where(F.levenshtein("name_a", "name_b", ERRORS) >= 0).select("a", "b").distinct()
 
 

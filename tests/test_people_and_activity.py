@@ -12,6 +12,7 @@ from craftdw.sources.tables import read_star
 
 from tests.compare import assert_same_rows
 from tests.fixtures import T1, T2, D, golden_star
+from tests.test_plans import plan_text
 
 
 @pytest.mark.parametrize(
@@ -125,3 +126,9 @@ def test_no_orders_give_no_ranges_or_runs(spark, sf_small):
     none = order_detail(star, star.f_order.where("false"))
     assert act.customers_by_month_range(none).isEmpty()
     assert act.customer_active_runs(none).isEmpty()
+
+
+def test_name_parts_are_not_broadcast(spark):
+    """A name is looked up by many parts, so a small table of names makes a large one of parts."""
+    named = spark.createDataFrame([("v", "birthday:1990-01-01", "anna")], "vertex string, shared string, name string")
+    assert "BroadcastExchange" not in plan_text(ppl._similar_names(named))
