@@ -32,7 +32,7 @@ from craftdw.schemas import (
 from craftdw.sources.feeds import conform_external, conform_normalized, conform_paired, conform_wide
 from craftdw.sources.tables import Star, read_table, table_path
 from craftdw.streaming.commits import CommitLog
-from craftdw.streaming.watch import ALERTS, CHANGES, stuck_orders
+from craftdw.streaming.watch import CHANGES, STRETCHES, follow_orders, stuck_orders
 
 
 def read_stream(spark: SparkSession, data_dir: str, table: str, schema, max_files: int | None = None):
@@ -149,9 +149,36 @@ def stream_paired_feed(
 
 
 def stream_stuck_orders(spark: SparkSession, changes_dir: str, folder: str, max_files: int | None = None) -> DataFrame:
-    """Alerts (order_id, order_status, stuck_since) for the order changes stored as ``order_changes`` in ``changes_dir``."""
+    """Alerts (order_id, order_status, stuck_since) for the order changes stored as ``order_changes`` in ``changes_dir``.
+
+    Publications must arrive in order; how they are split into micro-batches does not
+    matter.  Each micro-batch commits a new version of the stretches, so a restart goes on
+    from the last one and neither loses nor repeats an alert.
+    """
     changes = read_stream(spark, changes_dir, "order_changes", CHANGES, max_files)
-    return spark.read.schema(ALERTS).parquet(_append_to_files(stuck_orders(changes), folder, "alerts"))
+    commits = CommitLog(f"{folder}/stretches")
+
+    def load(session: SparkSession, path: str | None) -> DataFrame:
+        return session.read.schema(STRETCHES).parquet(path) if path else session.createDataFrame([], STRETCHES)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        published_at = batch.agg(F.max("published_at")).first()[0]
+        if published_at is None:
+            return
+        out = commits.new_folder(batch_id)
+        before = load(session, commits.latest(session, before=batch_id))
+        follow_orders(before, batch, published_at).write.parquet(out)
+        commits.commit(session, batch_id, out)
+
+    q = (
+        changes.writeStream.foreachBatch(sink)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    _run(q)
+    return stuck_orders(load(spark, commits.latest(spark)))
 
 
 def stream_customer_report(

@@ -1,86 +1,55 @@
 """Alerts for orders that stay unfinished in one status too long, from a stream of order changes.
 
-State is kept per open order: its status, since when, and whether an alert was raised.  A
-finished order leaves no state.  An alert is due when a later change, or the time up to
-which changes have been published, lies more than the limit after the status began; for
-orders of which nothing more is heard a timer raises it.
+Kept between micro-batches is one row per open order, its status and since when, next to
+the stretches that ended too late.  A finished order leaves nothing.  An alert is due when
+a later change, or the time up to which changes have been published, lies more than the
+limit after the status began; so orders of which nothing more is heard get theirs too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from craftdw.functions.columns import STATUS_DONE
+from craftdw.functions.columns import STATUS_DONE, stamp
 from craftdw.plans.second_batch import two_loads_sql
 
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 CHANGES = "order_id long, order_status string, load_dttm timestamp_ntz, published_at timestamp_ntz"
-ALERTS = "order_id long, order_status string, stuck_since timestamp_ntz"
+STRETCHES = "order_id long, order_status string, stuck_since timestamp_ntz, ended timestamp_ntz, published_at timestamp_ntz"
 
 
-def _micros(column: str) -> Column:
-    """Microseconds since 1970 as the clock shows them, whatever the session's time zone."""
-    return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {column})")
+def _too_long(until: str | Column, days: int) -> Column:
+    until = F.col(until) if isinstance(until, str) else until
+    return until > F.col("stuck_since") + F.expr(f"INTERVAL {int(days)} DAYS")
 
 
-def stuck_orders(changes: DataFrame, days: int = 7) -> DataFrame:
-    """One row (order_id, order_status, stuck_since) for each stretch in an unfinished status longer than ``days``.
+def follow_orders(stretches: DataFrame, changes: DataFrame, published_at: dt.datetime, days: int = 7) -> DataFrame:
+    """Carry the stretches (columns of STRETCHES) on by newly published ``changes`` (columns of CHANGES).
 
-    ``changes`` is a stream with the columns of CHANGES: an order's status from load_dttm
-    on, published with all changes up to published_at.  Publications must arrive in order;
-    how they are split into micro-batches does not matter.  The same status sent again
-    continues the stretch.
+    A stretch is the time an order spends in one unfinished status; ``ended`` is NULL
+    while it lasts.  The same status sent again continues it.  Ended stretches are kept
+    only when they took longer than ``days``.
     """
-    limit = days * 86_400_000_000
-
-    def watch(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        status, since, alerted = state.get if state.exists else (None, 0, False)
-        alerts = []
-
-        def lasted(until: int) -> None:
-            nonlocal alerted
-            if status not in (None, STATUS_DONE) and not alerted and until > since + limit:
-                alerts.append((key[0], status, since))
-                alerted = True
+    known = stretches.where("ended IS NULL").select("order_id", "order_status", "stuck_since", F.lit(0).alias("news"))
+    heard = changes.select("order_id", "order_status", F.col("load_dttm").alias("stuck_since"), F.lit(1).alias("news"))
+    order = Window.partitionBy("order_id").orderBy("news", "stuck_since", "order_status")
+    moved = (F.row_number().over(order) == 1) | ~F.col("order_status").eqNullSafe(F.lag("order_status").over(order))
+    starts = known.unionByName(heard).withColumn("moved", moved).where("moved")
+    followed = starts.withColumn("ended", F.lead("stuck_since").over(order)).where(F.col("order_status") != STATUS_DONE)
+    kept = followed.where(F.col("ended").isNull() | _too_long("ended", days))
+    return (
+        kept.select("order_id", "order_status", "stuck_since", "ended")
+        .unionByName(stretches.where("ended IS NOT NULL").drop("published_at"))
+        .withColumn("published_at", stamp(published_at))
+    )
 
-        if state.hasTimedOut:
-            lasted(since + limit + 1)
-        else:
-            rows = pd.concat(frames).sort_values("at")
-            for at, new in zip(rows["at"].tolist(), rows["order_status"].tolist()):
-                lasted(at)
-                new = new if isinstance(new, str) else None
-                if new != status:
-                    status, since, alerted = new, at, False
-            lasted(int(rows["published"].max()))
-        if status in (None, STATUS_DONE):
-            if state.exists:
-                state.remove()
-        else:
-            state.update((status, since, alerted))
-            if not alerted:
-                state.setTimeoutTimestamp((since + limit) // 1000)
-        yield pd.DataFrame(alerts, columns=["order_id", "order_status", "since"])
 
-    timed = changes.select("order_id", "order_status", _micros("load_dttm").alias("at"), _micros("published_at").alias("published"))
-    alerts = (
-        timed.withColumn("time", F.timestamp_micros("published"))
-        .withWatermark("time", "1 millisecond")  # rows of the newest publication may still follow
-        .groupBy("order_id")
-        .applyInPandasWithState(
-            watch,
-            "order_id long, order_status string, since long",
-            "status string, since long, alerted boolean",
-            "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
-    return alerts.select("order_id", "order_status", F.expr(f"timestampadd(MICROSECOND, since, {_EPOCH})").alias("stuck_since"))
+def stuck_orders(stretches: DataFrame, days: int = 7) -> DataFrame:
+    """One alert (order_id, order_status, stuck_since) for each stretch longer than ``days``, ended or not."""
+    late = stretches.where(_too_long(F.coalesce("ended", "published_at"), days))
+    return late.select("order_id", "order_status", "stuck_since")
 
 
 STREAM_STUCK_ORDERS_SQL = two_loads_sql("""

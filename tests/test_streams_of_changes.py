@@ -6,10 +6,11 @@ from craftdw.plans import jobs
 from craftdw.session import work_dir
 from craftdw.sources.feeds import CONFORM_PAIRED_SQL
 from craftdw.streaming import jobs as sj
-from craftdw.streaming.watch import CHANGES, STREAM_STUCK_ORDERS_SQL
+from craftdw.streaming.watch import CHANGES, STREAM_STUCK_ORDERS_SQL, STRETCHES, follow_orders, stuck_orders
 
 from tests.compare import assert_same_rows
 from tests.fixtures import T1
+from tests.test_plans import plan_text
 
 
 def test_stuck_orders_equal_their_statement(spark, sf_small):
@@ -49,3 +50,10 @@ def test_alerts_do_not_depend_on_batches_or_restarts(spark):
                 sj.stream_stuck_orders(spark, folder, f"{folder}/run", max_files)
         alerts = sj.stream_stuck_orders(spark, folder, f"{folder}/run", max_files)
         assert sorted((r.order_id, r.order_status, r.stuck_since.day) for r in alerts.collect()) == wanted
+
+
+def test_watching_orders_calls_no_python_per_order(spark):
+    """Over millions of orders a Python call for each takes hours."""
+    none = spark.createDataFrame([], STRETCHES)
+    text = plan_text(stuck_orders(follow_orders(none, spark.createDataFrame([(1, "created", day(1), day(9))], CHANGES), day(9))))
+    assert "Window" in text and "EvalPython" not in text and "InPandas" not in text
