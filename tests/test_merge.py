@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from craftdw.operators.identity import assign_identity
-from craftdw.operators.merge import DuplicateSourceKey, merge_upsert
+from craftdw.operators.merge import DuplicateSourceKey, key_digest, merge_upsert
+from craftdw.plans import jobs
 from craftdw.sources.tables import SchemaMismatch, check_schema
 from craftdw.schemas import CANONICAL
 
+from tests.test_plans import plan_text
+
 OLD = dt.datetime(2023, 1, 1)
 RUN = dt.datetime(2024, 1, 2, 10, 0, 0)
 DIM = T.StructType(
@@ -99,3 +102,17 @@ def test_schema_mismatch_fails(spark):
         check_schema(df, CANONICAL, "wide")
     with pytest.raises(SchemaMismatch, match="missing column customer_email"):
         check_schema(spark.createDataFrame([], CANONICAL).drop("customer_email"), CANONICAL, "wide")
+
+
+def test_key_lookup_moves_no_texts(spark, sf_small):
+    """Names and descriptions stay where they are when orders look up their ids."""
+    text = plan_text(jobs.resolve_surrogate_keys(spark, sf_small))
+    joins = [line for line in text.splitlines() if line.startswith(("Left keys", "Right keys"))]
+    assert sum("_product" in line for line in joins) == 2
+    assert not any(c in line for line in joins for c in ("product_name", "craftsman_name", "customer_name"))
+
+
+def test_keys_with_equal_joined_text_have_different_digests(spark):
+    rows = spark.createDataFrame([("ab", "c"), ("a", "bc"), ("1:a", "b"), ("a", None), ("ab", "c")], "x string, y string")
+    digests = [r[0] for r in rows.select(key_digest(["x", "y"])).collect()]
+    assert digests[0] == digests[4] and digests[3] is None and len(set(digests)) == 4
