@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from craftdw.operators.graph import components
 from craftdw.llm.words import hash_words, mix, slices
+from craftdw.session import stored
 
 _STEP = 1.3  # width of a size class; sets of similarity 0.8 or more are at most one class apart
 _SIGNATURE = "doc_id long, n_shingles long, digest binary, a array<long>, b array<long>"
@@ -118,11 +119,11 @@ def _candidates(classes: DataFrame) -> DataFrame:
         left.join(shared, ["i", "entry"], "left_semi")
         .select("digest", "i", "entry", F.posexplode("b").alias("j", "other"))
         .select("digest", F.xxhash64("i", "entry", "j", "other").alias("key"))
-        .checkpoint()
+        .transform(stored, "near_duplicates")
     )
     first = keyed.groupBy("key").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a <> b")
     pairs = keyed.join(first.select("key", "a"), "key").select("a", F.col("digest").alias("b"))
-    return pairs.where("a <> b").distinct().checkpoint()
+    return pairs.where("a <> b").distinct().transform(stored, "near_duplicates")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
@@ -194,8 +195,8 @@ def _links(groups: DataFrame, percent: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def units():
             key, rows = None, []
-            for batch in batches:
-                columns = [c.to_pylist() for c in batch.columns]
+            for part in (b.slice(at, 256) for b in batches for at in range(0, b.num_rows, 256)):
+                columns = [c.to_pylist() for c in part.columns]
                 for unit, side, name, shingles in zip(*columns):
                     if unit != key:
                         if len(rows) > 1:
@@ -238,7 +239,7 @@ def _blocks(rows: DataFrame, key: list[str], name: str, block: int) -> DataFrame
 
     A table of its own: joined to the rows it leaves the planner free to split a large key.
     """
-    return rows.groupBy(*key).agg(F.ceil(F.sum("n") / block).alias(name)).checkpoint()
+    return rows.groupBy(*key).agg(F.ceil(F.sum("n") / block).alias(name)).transform(stored, "near_duplicates")
 
 
 def _own(blocks: str) -> Column:
@@ -251,7 +252,7 @@ def _each(blocks: str) -> Column:
 
 def _with_smallest(pairs: DataFrame, classes: DataFrame, block: int) -> DataFrame:
     """Units of work that compare every set with the smallest one it shares a key with."""
-    nearest = pairs.groupBy(F.col("b").alias("digest")).agg(F.min("a").alias("a")).join(classes.select("digest", F.greatest("n", F.lit(_LEAST)).alias("n")), "digest").checkpoint()
+    nearest = pairs.groupBy(F.col("b").alias("digest")).agg(F.min("a").alias("a")).join(classes.select("digest", F.greatest("n", F.lit(_LEAST)).alias("n")), "digest").transform(stored, "near_duplicates")
     blocks = _blocks(nearest, ["a"], "blocks", min(block, _STAR))
     sets = nearest.join(blocks, "a").select("a", "digest", _own("blocks"))
     centres = blocks.select("a", F.col("a").alias("digest"), _each("blocks")).withColumnRenamed("other", "own")
@@ -266,15 +267,15 @@ def _between_pieces(pieces: DataFrame, block: int) -> DataFrame:
     """
     weight = pieces.groupBy("component", "piece").agg(F.sum("n").alias("n"))
     main = weight.groupBy("component").agg(F.count(F.lit(1)).alias("pieces"), F.max_by("piece", F.struct("n", "piece")).alias("main"))
-    main = main.where("pieces > 1").select("component", "main").checkpoint()
+    main = main.where("pieces > 1").select("component", "main").transform(stored, "near_duplicates")
     size = F.floor(F.log(F.col("n")) / math.log(_STEP))
     classes = F.array(F.struct(size.alias("size"), F.lit(0).alias("side")), F.struct((size - 1).alias("size"), F.lit(_VISITS).alias("side")))
     visits = pieces.join(main, "component").select("component", "digest", "n", (F.col("piece") == F.col("main")).alias("is_main"), F.explode(classes).alias("at"))
-    visits = visits.select("component", "digest", "n", "is_main", "at.*").checkpoint()
+    visits = visits.select("component", "digest", "n", "is_main", "at.*").transform(stored, "near_duplicates")
     key = ["component", "size"]
     most, rest = visits.where("is_main"), visits.where("not is_main")
     most_blocks, rest_blocks = _blocks(most, key, "most_blocks", block), _blocks(rest, key, "rest_blocks", block)
-    both = most_blocks.join(rest_blocks, key).checkpoint()
+    both = most_blocks.join(rest_blocks, key).transform(stored, "near_duplicates")
 
     def unit(kind: str, first: Column, second: Column) -> Column:
         return F.xxhash64(F.lit(kind), *key, first, second).alias("unit")
@@ -308,25 +309,25 @@ def near_duplicates(
     """
     if percent < 80:
         raise ValueError("size classes hold for a similarity of 80 per cent or more")
-    signed = _signatures(docs, words, tables, hashes).checkpoint()
+    signed = _signatures(docs, words, tables, hashes).transform(stored, "near_duplicates")
     classes = (
         signed.where("digest is not null")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("a").alias("a"), F.first("b").alias("b"))
-        .checkpoint()
+        .transform(stored, "near_duplicates")
     )
     pairs = _candidates(classes)
     clusters = components(pairs)
-    members = clusters.join(classes.select("digest", "doc_id", "n"), F.col("vertex") == F.col("digest")).drop("vertex").checkpoint()
+    members = clusters.join(classes.select("digest", "doc_id", "n"), F.col("vertex") == F.col("digest")).drop("vertex").transform(stored, "near_duplicates")
 
     def compared(units: DataFrame) -> DataFrame:
         wanted = members.join(units.select("digest").distinct(), "digest", "left_semi")
-        return _links(units.join(_sets(docs, wanted.select("doc_id", "digest"), words), "digest"), percent).checkpoint()
+        return _links(units.join(_sets(docs, wanted.select("doc_id", "digest"), words), "digest"), percent).transform(stored, "near_duplicates")
 
-    first = compared(_with_smallest(pairs, classes, block).checkpoint())
+    first = compared(_with_smallest(pairs, classes, block).transform(stored, "near_duplicates"))
     found = components(first).select(F.col("vertex").alias("digest"), F.col("component").alias("piece"))
     pieces = members.join(found, "digest", "left").withColumn("piece", F.coalesce("piece", "digest"))
-    second = compared(_between_pieces(pieces, block).checkpoint())
+    second = compared(_between_pieces(pieces, block).transform(stored, "near_duplicates"))
     joined = components(first.unionByName(second))
 
     grouped = classes.select("digest", "doc_id").join(joined, F.col("digest") == F.col("vertex"), "left")
@@ -354,7 +355,7 @@ def drop_near_duplicates(docs: DataFrame, **options: int) -> DataFrame:
     if shared.isEmpty():
         extra = near_duplicates(docs, **options).where("not kept").select("doc_id")
         return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).checkpoint()
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).transform(stored, "near_duplicates")
     found = near_duplicates(numbered.select(F.col("row").alias("doc_id"), "doc.text"), **options)
     groups = found.select(F.col("doc_id").alias("row"), "component_id").join(numbered.select("row", "doc.doc_id"), "row")
     smallest = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("row")

@@ -17,6 +17,7 @@ from craftdw.llm.personal_data import find_personal_data, redact_personal_data
 from craftdw.llm.quality import judge_quality
 from craftdw.llm.sharding import shuffle_into_shards
 from craftdw.llm.toxicity import drop_toxic, score_toxicity, train
+from craftdw.operators.graph import components
 from craftdw.session import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, bucket int"
@@ -85,6 +86,14 @@ def test_rows_that_share_an_id_are_dropped_one_by_one(spark):
     assert Counter(map(tuple, drop_near_duplicates(docs, words=2).collect())) == Counter(kept)
 
 
+def test_size_estimates_stay_small_however_many_rounds_components_take(spark, capsys):
+    path = spark.range(300).select(F.sha1(F.col("id").cast("string")).alias("a"), F.sha1((F.col("id") + 1).cast("string")).alias("b"))
+    found = components(path)
+    assert found.count() == 301 and found.select("component").distinct().count() == 1
+    found.explain(mode="cost")
+    assert "sizeInBytes=" in (plan := capsys.readouterr().out) and not re.search(r"sizeInBytes=[\d.]+E\+", plan)
+
+
 def test_a_chain_and_a_large_group_of_near_copies_stay_connected(spark):
     words = [f"w{i}" for i in range(140)]
     chain = [" ".join(words[i : i + 60]) for i in range(0, 60, 3)]
