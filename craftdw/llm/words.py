@@ -101,8 +101,11 @@ def hash_words(texts: pa.Array, separators: bytes = WHITESPACE, first: int | Non
     return Words(_hash(data, start, end), np.searchsorted(start, offsets))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that the column's text in each stays near ``limit`` bytes."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that the column's text in each stays near ``limit`` bytes.
+
+    Word arrays take tens of bytes for each byte of text, so this bounds a task's memory.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
