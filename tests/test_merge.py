@@ -9,8 +9,9 @@ from pyspark.sql import types as T
 from craftdw.operators.identity import assign_identity
 from craftdw.operators.merge import DuplicateSourceKey, key_digest, merge_upsert
 from craftdw.plans import jobs
+from craftdw.plans import warehouse as wh
 from craftdw.sources.tables import SchemaMismatch, check_schema
-from craftdw.schemas import CANONICAL
+from craftdw.schemas import CANONICAL, D_CUSTOMER
 
 from tests.test_plans import plan_text
 
@@ -116,3 +117,14 @@ def test_keys_with_equal_joined_text_have_different_digests(spark):
     rows = spark.createDataFrame([("ab", "c"), ("a", "bc"), ("1:a", "b"), ("a", None), ("ab", "c")], "x string, y string")
     digests = [r[0] for r in rows.select(key_digest(["x", "y"])).collect()]
     assert digests[0] == digests[4] and digests[3] is None and len(set(digests)) == 4
+
+
+def test_a_dimension_merge_stages_only_its_own_columns(spark, sf_small, monkeypatch):
+    staged = []
+    keep = wh.write_table
+    monkeypatch.setattr(wh, "write_table", lambda df, *args: staged.append((df.columns, plan_text(df))) or keep(df, *args))
+    monkeypatch.setattr(wh, "stage_canonical", None)  # whole orders
+    assert jobs.merge_dim_customer(spark, sf_small).count() > 0
+    columns, plan = staged[0]
+    assert columns == [*D_CUSTOMER.key, *D_CUSTOMER.updated]
+    assert "product_description" not in plan
