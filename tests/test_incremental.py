@@ -5,6 +5,7 @@ from craftdw.plans import incremental as inc
 from craftdw.plans import jobs
 
 from tests.compare import assert_same_rows
+from tests.test_plans import plan_text
 
 CASES = [
     ("mart_incremental_refresh", inc.MART_INCREMENTAL_REFRESH_SQL),
@@ -49,3 +50,9 @@ def test_refresh_without_new_stamps_changes_nothing(spark, odd_dir):
     assert sorted(map(tuple, again.report.collect()), key=repr) == sorted(
         map(tuple, first.report.collect()), key=repr
     )
+
+
+def test_a_first_refresh_is_not_joined_to_the_empty_report(spark):
+    rows = spark.createDataFrame([(1, "2024-01")], "customer_id long, report_period string")
+    new = rows.join(inc.empty_report(spark), ["customer_id", "report_period"], "left_anti")
+    assert "Join" not in plan_text(new) and new.count() == 1
