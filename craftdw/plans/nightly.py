@@ -5,7 +5,7 @@ exist) the current report and its load log; it writes a complete new set of
 versions into a fresh output folder:
 
     <out>/star/{d_craftsman,d_product,d_customer,f_order}.parquet
-    <out>/star/{staged_orders,quarantined_orders,load_stats}.parquet
+    <out>/star/{staged_orders,repeated_orders,quarantined_orders,load_stats}.parquet
     <out>/report/{report,report_load_log}.parquet
 
 The next night passes ``<out>/star`` and ``<out>/report`` back in.  Nothing is

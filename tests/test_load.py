@@ -1,6 +1,9 @@
+from dataclasses import replace
+
 from craftdw.plans import jobs
 from craftdw.plans import warehouse as wh
-from craftdw.sources.feeds import UNION_SOURCES_SQL, union_sources
+from craftdw.schemas import CANONICAL, CANONICAL_COLS
+from craftdw.sources.feeds import UNION_SOURCES_SQL, all_orders, union_sources
 from craftdw.sources.tables import read_feeds
 
 from tests.compare import assert_same_rows
@@ -48,3 +51,19 @@ def test_export_reads_back_as_the_fact(spark, sf_small):
     stats = {r.statistic: r.value for r in loaded.stats.collect()}
     assert set(stats) == {"collapsed_rows", "quarantined_rows"}
     assert stats["quarantined_rows"] == loaded.quarantined.count()
+
+
+def test_staging_moves_only_orders_that_repeat(spark, odd_dir, tmp_path):
+    """Repeated orders, also with NULLs, stay once; all others are read where they were written."""
+    feeds = read_feeds(spark, odd_dir)
+    some = [{**r.asDict(), "order_completion_date": None} for r in feeds.craft_market_wide.take(20)]
+    wide = spark.createDataFrame(some, CANONICAL)
+    feeds = replace(feeds, craft_market_wide=feeds.craft_market_wide.unionByName(wide).unionByName(wide))
+    staged = wh.stage_canonical(feeds, str(tmp_path))
+    expected = union_sources(feeds)
+    assert staged.count() == expected.count()
+    assert staged.exceptAll(expected).isEmpty()
+    moved = spark.read.parquet(wh.table_path(str(tmp_path), "repeated_orders"))
+    repeated = all_orders(feeds).groupBy(*CANONICAL_COLS).count().where("count > 1")
+    assert 0 < repeated.count() <= moved.count() < staged.count() / 2
+    assert repeated.drop("count").exceptAll(moved).isEmpty()
