@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from craftdw.operators.identity import assign_identity
-from craftdw.operators.merge import DuplicateSourceKey, key_digest, merge_upsert
+from craftdw.operators.merge import DuplicateSourceKey, key_digest, merge_upsert, row_digest
 from craftdw.plans import jobs
 from craftdw.plans import warehouse as wh
 from craftdw.sources.tables import SchemaMismatch, check_schema
@@ -113,6 +113,19 @@ def test_key_lookup_moves_no_texts(spark, sf_small):
     assert not any(c in line for line in joins for c in ("product_name", "craftsman_name", "customer_name"))
 
 
+@pytest.mark.parametrize("job", [jobs.resolve_surrogate_keys, jobs.status_regressions])
+def test_lookups_tell_repeated_orders_by_digests(spark, sf_small, job):
+    """No shuffle spreads whole orders by all their columns."""
+    lines = plan_text(job(spark, sf_small)).splitlines()
+    assert not any("hashpartitioning" in line and "product_description" in line for line in lines)
+
+
+def test_row_digests_tell_nulls_from_texts(spark):
+    rows = spark.createDataFrame([("-", None), (None, "-"), (None, None), ("ab", "c"), ("a", "bc"), (None, "-")], "x string, y string")
+    digests = [r[0] for r in rows.select(row_digest(["x", "y"])).collect()]
+    assert digests[1] == digests[5] and len(set(digests)) == 5 and None not in digests
+
+
 def test_keys_with_equal_joined_text_have_different_digests(spark):
     rows = spark.createDataFrame([("ab", "c"), ("a", "bc"), ("1:a", "b"), ("a", None), ("ab", "c")], "x string, y string")
     digests = [r[0] for r in rows.select(key_digest(["x", "y"])).collect()]
