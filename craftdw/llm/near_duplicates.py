@@ -36,6 +36,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from craftdw.operators.graph import components
+from craftdw.operators.hash_bits import hash_bits, mark_listed
 from craftdw.llm.words import hash_words, mix, slices
 from craftdw.session import stored
 
@@ -112,11 +113,15 @@ def _signatures(docs: DataFrame, words: int, tables: int, hashes: int) -> DataFr
 
 
 def _candidates(classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) of classes that share a table key: each with the smallest under the key."""
-    left = classes.select("digest", "b", F.posexplode("a").alias("i", "entry"))
+    """Pairs (a, b) of classes that share a table key: each with the smallest under the key.
+
+    Entries of B join those of A that are shared; most are not, so they would move for nothing.
+    """
+    left = classes.select("digest", F.posexplode("a").alias("i", "entry"))
     shared = left.groupBy("i", "entry").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     keyed = (
         left.join(shared, ["i", "entry"], "left_semi")
+        .join(classes.select("digest", "b"), "digest")
         .select("digest", "i", "entry", F.posexplode("b").alias("j", "other"))
         .select("digest", F.xxhash64("i", "entry", "j", "other").alias("key"))
         .transform(stored, "near_duplicates")
@@ -127,7 +132,10 @@ def _candidates(classes: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """(digest, shingles) of the wanted (doc_id, digest), once each, and of all rows without doc_id."""
+    """(digest, shingles) of the wanted (doc_id, digest), once each, and of all rows without doc_id.
+
+    Texts whose id is certainly not wanted stay where they are instead of moving for the join.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -140,7 +148,9 @@ def _sets(docs: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     unnamed = texts.where("doc_id is null").select(F.lit(None).cast("binary").alias("digest"), "text")
-    chosen = texts.join(wanted, "doc_id").select("digest", "text").unionByName(unnamed)
+    bits = hash_bits(wanted.select(F.xxhash64("doc_id"))).transform(stored, "near_duplicates")
+    near = mark_listed(texts.where("doc_id is not null"), bits, F.xxhash64("doc_id")).where("listed")
+    chosen = near.join(wanted, "doc_id").select("digest", "text").unionByName(unnamed)
     return chosen.mapInArrow(run, "digest binary, shingles binary").dropDuplicates(["digest"])
 
 

@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 from craftdw.llm.licenses import KNOWN_LICENSES, scan_licenses
 from craftdw.llm.mixing import mix_sources, plan_mix
-from craftdw.llm.near_duplicates import drop_near_duplicates, near_duplicates
+from craftdw.llm.near_duplicates import _sets, drop_near_duplicates, near_duplicates
 from craftdw.llm.personal_data import find_personal_data, redact_personal_data
 from craftdw.llm.quality import judge_quality
 from craftdw.llm.sharding import shuffle_into_shards
 from craftdw.llm.toxicity import drop_toxic, score_toxicity, train
 from craftdw.operators.graph import components
+from craftdw.operators.hash_bits import hash_bits, mark_listed
 from craftdw.session import work_dir
 
+from tests.test_plans import plan_text
+
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, bucket int"
 COMMON_LICENSES = Path("/usr/share/common-licenses")
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -342,3 +345,19 @@ def test_repeated_rows_spread_over_shuffle_buckets(spark):
     got = shuffle_into_shards(docs, work_dir(spark, "shard-repeats"), 4, bucket_bytes=2000).collect()
     assert sorted((r.doc.doc_id, r.doc.source) for r in got) == sorted((i, s) for i, _, s in copies)
     assert sorted(Counter(r.shard for r in got).values()) == [100, 100, 101, 101]
+
+
+def test_hash_bits_list_every_wanted_row_and_few_others(spark):
+    ids = spark.range(-5000, 5000)
+    bits = hash_bits(ids.where("id % 10 = 0").select(F.xxhash64("id")))
+    marked = mark_listed(ids, bits, F.xxhash64("id"))
+    assert marked.columns == ["id", "listed"] and marked.count() == 10_000
+    assert marked.where("id % 10 = 0 and listed").count() == 1000
+    assert marked.where("id % 10 <> 0 and listed").count() < 50
+
+
+def test_texts_without_candidates_do_not_move(spark):
+    docs = spark.createDataFrame([(i, f"made up text {i}") for i in range(200)], "doc_id long, text string")
+    wanted = spark.createDataFrame([(7, b"any")], "doc_id long, digest binary")
+    lines = plan_text(_sets(docs, wanted, 2)).splitlines()
+    assert any(line.startswith("Condition") and "getbit" in line for line in lines)
