@@ -26,6 +26,7 @@ from craftdw.llm.words import slices
 SPACE = "▁"  # stands for a blank in pieces
 _UNIGRAM, _BPE = 1, 2
 _KNOWN_BYTES = 100 << 20  # that a worker spends on segmented runs it remembers
+_SLICE = 512 << 10  # bytes of text encoded at once
 _KNOWN_PAIRS = 1_000_000  # neighbouring pieces that a worker remembers as apart or not
 
 
@@ -252,6 +253,19 @@ def load(model: bytes) -> Pieces:
     return _loaded[model]
 
 
+def _encode_batches(pieces: Pieces, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Ids of texts, and whether they restore them, in small parts: decoding takes some 30 bytes for each byte of text."""
+    for batch in slices(batches, "text", _SLICE):
+        texts = batch.column("text").to_pylist()
+        encoded = [b"" if t is None else pieces.encode(t) for t in texts]
+        offsets = np.cumsum([0] + [len(e) // 4 for e in encoded]).astype(np.int32)
+        missing = pa.array([t is None for t in texts])
+        ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32), mask=missing)
+        decoded = pieces.decode(ids).to_pylist()
+        restored = pa.array([None if t is None else t == d for t, d in zip(texts, decoded)], pa.bool_())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, restored], ["doc_id", "ids", "restored"])
+
+
 def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
     """Encode every text: (doc_id, ids, restored) for every row of docs.
 
@@ -264,16 +278,7 @@ def encode_texts(docs: DataFrame, model_file: str) -> DataFrame:
         model = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = load(model)
-        for batch in slices(batches, "text", 4 << 20):
-            texts = batch.column("text").to_pylist()
-            encoded = [b"" if t is None else pieces.encode(t) for t in texts]
-            offsets = np.cumsum([0] + [len(e) // 4 for e in encoded]).astype(np.int32)
-            missing = pa.array([t is None for t in texts])
-            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32), mask=missing)
-            decoded = pieces.decode(ids).to_pylist()
-            restored = pa.array([None if t is None else t == d for t, d in zip(texts, decoded)], pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, restored], ["doc_id", "ids", "restored"])
+        return _encode_batches(load(model), batches)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(run, "doc_id long, ids array<int>, restored boolean")

@@ -2,14 +2,16 @@
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from craftdw.llm.neighbours import nearest_neighbours
 from craftdw.llm.queries import HOST_RULES
-from craftdw.llm.tokens import Pieces, decode_ids, encode_texts
+from craftdw.llm.tokens import Pieces, _encode_batches, decode_ids, encode_texts
 from craftdw.llm.url_rules import judge_urls, match_rules, mine_rules
 
 
@@ -31,6 +33,18 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, model_file):
     assert {r.doc_id: r.text for r in decode_ids(encoded, model_file).collect()} == dict(enumerate(texts))
 
 
+def test_encoding_a_large_batch_takes_little_memory(model_file):
+    pieces = Pieces(open(model_file, "rb").read())
+    texts = ["the same few words " * 100] * 2000  # 3.8 MB
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(2000)), "text": texts})
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in _encode_batches(pieces, iter([batch])))
+        assert rows == 2000 and tracemalloc.get_traced_memory()[1] < 40 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_scored_pieces_take_the_best_path():
     """A unigram vocabulary written by hand: the path must score as high as the library's."""
     from sentencepiece import sentencepiece_model_pb2
