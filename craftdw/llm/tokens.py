@@ -184,7 +184,8 @@ class Pieces:
     def _extend_merged(self, text: str, begin: int, stop: int, done: int, last: dict[int, str], score: dict[int, float]) -> None:
         made, apart, longest = self.made, self.apart, self.longest
         for end in range(begin, stop + 1):
-            for start in range(end - longest if end - longest > done else done, end):
+            # only one piece fits, and most pieces are short
+            for start in range(end - 1, (end - longest if end - longest > done else done) - 1, -1):
                 part = text[start:end]
                 if part in made or start + 1 == end:
                     before = last[start]
@@ -207,19 +208,41 @@ class Pieces:
                     if end not in score or total > score[end]:
                         score[end], last[end] = total, part
 
+    def _short(self, run: str) -> list[str]:
+        """The pieces of a run that fits into one window: the same search, with nothing to commit early."""
+        last, path, at = {0: ""}, [], len(run)
+        self._extend_merged(run, 1, at, 0, last, {})
+        while at:
+            piece = last[at]
+            path.append(piece)
+            at -= len(piece)
+        path.reverse()
+        return path
+
     def _encode(self, run: str) -> bytes:
+        if self.kind == _BPE and len(run) <= self.longest:
+            paths = [self._short(run)]
+        else:
+            paths = self.segment(run)
         out = array("i")
-        for path in self.segment(run):
-            for piece in path:
-                found = self.ids.get(piece)
-                if found is not None:
-                    out.append(found)
-                elif self.bytes:
-                    out.extend(self.bytes[b] for b in piece.encode())
-                elif not out or out[-1] != self.unknown:
-                    out.append(self.unknown)
+        for path in paths:
+            try:
+                out.extend([self.ids[piece] for piece in path])
+            except KeyError:
+                self._spell(path, out)
         return out.tobytes()
 
+    def _spell(self, path: list[str], out: array) -> None:
+        """Append the ids of pieces of which some are not in the vocabulary."""
+        for piece in path:
+            found = self.ids.get(piece)
+            if found is not None:
+                out.append(found)
+            elif self.bytes:
+                out.extend(self.bytes[b] for b in piece.encode())
+            elif not out or out[-1] != self.unknown:
+                out.append(self.unknown)
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as 32-bit integers."""
         return b"".join(map(self.known.__getitem__, self.runs.findall(self.processor.normalize(text))))

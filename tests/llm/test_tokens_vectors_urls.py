@@ -45,6 +45,24 @@ def test_encoding_a_large_batch_takes_little_memory(model_file):
         tracemalloc.stop()
 
 
+def test_words_of_short_pieces_take_few_tries(model_file):
+    """Words made up for the test: no long piece ends in them, so none needs to be tried for long."""
+
+    class Counted(dict):
+        tries = 0
+
+        def __contains__(self, piece):
+            self.tries += 1
+            return super().__contains__(piece)
+
+    pieces = Pieces(open(model_file, "rb").read())
+    pieces.made = Counted(pieces.made)
+    words = ["▁ofthndrest", "▁lañtaosci", "▁esorreonlyan", "▁vonchheitgelich"]
+    for word in words:
+        pieces.encode(word)
+    assert pieces.made.tries < 4 * sum(map(len, words))
+
+
 def test_scored_pieces_take_the_best_path():
     """A unigram vocabulary written by hand: the path must score as high as the library's."""
     from sentencepiece import sentencepiece_model_pb2
